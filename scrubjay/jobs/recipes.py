@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubjay.plans.steps import approved_steps, step_problem, step_status
-from scrubjay.session import work_path
+from scrubjay.session import source_key, work_path
 from scrubjay.sources.tables import SPECS, read_table
 
 
@@ -61,7 +61,7 @@ def step_problems(spark: SparkSession, folder: str) -> DataFrame:
 
 def recipe_step_validity(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine invalid recipe steps; the quarantine table is returned."""
-    path = work_path(spark, "quarantine", "recipe_steps")
+    path = work_path(spark, source_key(folder), "quarantine", "recipe_steps")
     step_problems(spark, folder).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -25,3 +25,20 @@ def suffix_min(df: DataFrame, by: Sequence[str], order: str, value: str, out: st
     scanned = ranged.withColumn("__in", F.min(value).over(inside)).join(slices, [*by, "__p"], "left")
     res = F.least(F.col("__in"), F.col("__after"))
     return scanned.withColumn(out, res).drop("__p", "__in", "__after")
+
+
+def position_in_group(df: DataFrame, by: Sequence[str], order: str, out: str) -> DataFrame:
+    """Add ``out``: the 1-based position of each row in its group by ``order``.
+
+    Equivalent to ``row_number()`` over the group, computed slice by slice:
+    rows are range-partitioned by (group, order), numbered inside each slice,
+    and offset by the sizes of the group's earlier slices (a small table).
+    """
+    by = list(by)
+    ranged = df.repartitionByRange(*by, order).withColumn("__p", F.spark_partition_id())
+    slices = ranged.groupBy(*by, "__p").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*by).orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select(*by, "__p", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    inside = Window.partitionBy(*by, "__p").orderBy(order)
+    numbered = ranged.withColumn("__r", F.row_number().over(inside)).join(slices, [*by, "__p"], "left")
+    return numbered.withColumn(out, F.col("__off") + F.col("__r")).drop("__p", "__r", "__off")

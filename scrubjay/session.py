@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,3 +54,9 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, prefix: str) -> str:
     """A new, unused path below the shared folder for one run's scratch data."""
     return work_path(spark, "scratch", f"{prefix}-{uuid.uuid4().hex[:12]}")
+
+
+def source_key(folder: str) -> str:
+    """A short stable key for an input folder, so tables built from different
+    inputs never share a staging or output location."""
+    return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
