@@ -60,3 +60,14 @@ def source_key(folder: str) -> str:
     """A short stable key for an input folder, so tables built from different
     inputs never share a staging or output location."""
     return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def materialize(df, prefix: str = "stage"):
+    """Write ``df`` once to a fresh folder under the shared checkpoint folder
+    and read it back: cuts the lineage (later steps and retries read the
+    files) without computing the plan twice, as an eager ``checkpoint()``
+    does."""
+    spark = df.sparkSession
+    path = fresh_path(spark, prefix)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
