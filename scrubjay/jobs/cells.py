@@ -119,3 +119,54 @@ def salary_coercion_loss(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("salary").isNull()).alias("nulls_before"),
         F.count_if(F.col("salary").isNotNull() & value.isNull()).alias("new_nulls"),
     )
+
+
+# DuckDB statements stating what some of these jobs return, over the raw
+# tables registered as views under their names.
+
+FILL_CONSTANT_DEPARTMENT_SQL = """
+SELECT DISTINCT line_id, coalesce(department, 'unknown') AS department_filled FROM staff_rows
+"""
+
+DROP_DUPLICATE_ROWS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM staff_rows)
+SELECT dataset_id, min(line_id) AS line_id FROM l
+GROUP BY dataset_id, employee_id, name, department, salary, hire_date
+"""
+
+FILL_MODE_DEPARTMENT_SQL = """
+WITH l AS (SELECT DISTINCT * FROM staff_rows),
+c AS (SELECT dataset_id, department, count(*) AS n FROM l WHERE department IS NOT NULL GROUP BY ALL),
+m AS (SELECT dataset_id, arg_min(department, (-n, department)) AS fill FROM c GROUP BY dataset_id)
+SELECT l.dataset_id, l.line_id, coalesce(l.department, m.fill) AS department_filled
+FROM l LEFT JOIN m USING (dataset_id)
+"""
+
+FILL_MEAN_RATING_SQL = """
+WITH l AS (SELECT DISTINCT dataset_id, line_id, CASE WHEN isnan(rating) THEN NULL ELSE rating END AS rating FROM customer_rows),
+m AS (SELECT dataset_id, avg(rating) AS fill FROM l GROUP BY dataset_id)
+SELECT l.dataset_id, l.line_id, coalesce(l.rating, m.fill) AS rating_filled FROM l LEFT JOIN m USING (dataset_id)
+"""
+
+FILL_MEDIAN_PURCHASE_SQL = """
+WITH l AS (SELECT DISTINCT dataset_id, line_id, purchase_amount FROM customer_rows),
+m AS (SELECT dataset_id, quantile_cont(purchase_amount, 0.5) AS fill FROM l GROUP BY dataset_id)
+SELECT l.dataset_id, l.line_id, coalesce(CAST(l.purchase_amount AS DOUBLE), m.fill) AS amount_filled
+FROM l LEFT JOIN m USING (dataset_id)
+"""
+
+REMOVE_PURCHASE_OUTLIERS_SQL = """
+WITH l AS (SELECT DISTINCT dataset_id, line_id, purchase_amount FROM customer_rows),
+q AS (SELECT dataset_id, quantile_cont(purchase_amount, 0.25) AS q1, quantile_cont(purchase_amount, 0.75) AS q3
+      FROM l GROUP BY dataset_id)
+SELECT l.dataset_id, l.line_id FROM l LEFT JOIN q USING (dataset_id)
+WHERE l.purchase_amount IS NULL OR q.q1 IS NULL OR q.q3 = q.q1
+   OR l.purchase_amount BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1)
+"""
+
+DEPARTMENT_CATEGORIES_SQL = """
+WITH d AS (SELECT DISTINCT dataset_id, department FROM staff_rows WHERE department IS NOT NULL)
+SELECT dataset_id, CAST(row_number() OVER (PARTITION BY dataset_id ORDER BY department COLLATE "C") AS INTEGER) AS position,
+       department AS category
+FROM d
+"""

@@ -222,3 +222,67 @@ def events_value_outliers(spark: SparkSession, folder: str) -> DataFrame:
         (ratio > 0.9).alias("id_like"), "q1", "q3", "lower", "upper", F.col("outliers").cast("long").alias("outliers"),
         F.coalesce(F.col("kept"), F.col("rows")).cast("long").alias("kept"), pct.alias("loss_pct"),
         F.when(pct > 30, "warn").otherwise("pass").alias("status"))
+
+
+# DuckDB statements stating what some of these jobs return.
+
+CROSS_DATASET_REPEAT_RECORDS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM staff_rows)
+SELECT min(line_id) AS first_line_id, CAST(count(DISTINCT dataset_id) AS BIGINT) AS datasets, CAST(count(*) AS BIGINT) AS lines
+FROM l GROUP BY employee_id, name, department, salary, hire_date HAVING count(DISTINCT dataset_id) >= 2
+"""
+
+REPEATED_FILE_UPLOADS_SQL = """
+SELECT file_name, CAST(count(*) AS BIGINT) AS uploads, min(uploaded_at) AS first_uploaded_at,
+       max(uploaded_at) AS last_uploaded_at, arg_max(dataset_id, (uploaded_at, dataset_id)) AS latest_dataset_id
+FROM datasets GROUP BY file_name HAVING count(*) >= 2
+"""
+
+LATE_ROWS_BY_DATASET_SQL = """
+WITH l AS (SELECT DISTINCT dataset_id, line_id, loaded_at FROM staff_rows
+           UNION SELECT DISTINCT dataset_id, line_id, loaded_at FROM customer_rows),
+s AS (SELECT *, min(loaded_at) OVER (PARTITION BY dataset_id ORDER BY line_id DESC
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS later_min FROM l)
+SELECT dataset_id, CAST(count(*) AS BIGINT) AS late,
+       CAST(floor(max(epoch_us(loaded_at) - epoch_us(later_min)) / 1000000) AS BIGINT) AS max_lag_seconds
+FROM s WHERE later_min < loaded_at GROUP BY dataset_id
+"""
+
+DAILY_UPLOAD_ACTIVITY_SQL = """
+WITH up AS (SELECT CAST(uploaded_at AS DATE) AS day, count(*) AS datasets_uploaded FROM datasets GROUP BY 1),
+l AS (SELECT DISTINCT dataset_id, line_id, loaded_at FROM staff_rows
+      UNION SELECT DISTINCT dataset_id, line_id, loaded_at FROM customer_rows),
+ld AS (SELECT CAST(loaded_at AS DATE) AS day, count(*) AS lines_loaded, count(DISTINCT dataset_id) AS datasets_loading
+       FROM l GROUP BY 1)
+SELECT coalesce(up.day, ld.day) AS day, CAST(coalesce(datasets_uploaded, 0) AS BIGINT) AS datasets_uploaded,
+       CAST(coalesce(lines_loaded, 0) AS BIGINT) AS lines_loaded, CAST(coalesce(datasets_loading, 0) AS BIGINT) AS datasets_loading
+FROM up FULL OUTER JOIN ld ON up.day = ld.day
+"""
+
+SEQUENTIAL_OUTLIER_REMOVAL_SQL = """
+WITH l AS (SELECT DISTINCT dataset_id, line_id, purchase_amount,
+                  CASE WHEN isnan(rating) THEN NULL ELSE rating END AS rating FROM customer_rows),
+q AS (SELECT dataset_id, quantile_cont(purchase_amount, 0.25) AS q1, quantile_cont(purchase_amount, 0.75) AS q3
+      FROM l GROUP BY dataset_id),
+s1 AS (SELECT l.* FROM l LEFT JOIN q USING (dataset_id)
+       WHERE l.purchase_amount IS NULL OR q.q1 IS NULL OR q.q3 = q.q1
+          OR l.purchase_amount BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1)),
+r AS (SELECT dataset_id, quantile_cont(rating, 0.25) AS q1, quantile_cont(rating, 0.75) AS q3 FROM s1 GROUP BY dataset_id)
+SELECT s1.dataset_id, s1.line_id FROM s1 LEFT JOIN r USING (dataset_id)
+WHERE s1.rating IS NULL OR r.q1 IS NULL OR r.q3 = r.q1
+   OR s1.rating BETWEEN r.q1 - 1.5 * (r.q3 - r.q1) AND r.q3 + 1.5 * (r.q3 - r.q1)
+"""
+
+EVENTS_VALUE_OUTLIERS_SQL = """
+WITH e AS (SELECT CASE WHEN isnan(value) THEN NULL ELSE value END AS value FROM events),
+s AS (SELECT count(*) AS rows, count(value) AS non_null, count(DISTINCT value) AS d,
+             quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM e),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper,
+             CASE WHEN non_null > 0 THEN d / non_null ELSE 0.0 END AS ratio FROM s),
+c AS (SELECT count_if(value < lower OR value > upper) AS outliers,
+             count_if(value IS NULL OR q1 = q3 OR value BETWEEN lower AND upper) AS kept FROM e, f)
+SELECT CAST(rows AS BIGINT) AS rows, CAST(non_null AS BIGINT) AS non_null, ratio, ratio > 0.9 AS id_like, q1, q3, lower, upper,
+       CAST(outliers AS BIGINT) AS outliers, CAST(kept AS BIGINT) AS kept, (rows - kept) / rows * 100 AS loss_pct,
+       CASE WHEN (rows - kept) / rows * 100 > 30 THEN 'warn' ELSE 'pass' END AS status
+FROM f, c
+"""

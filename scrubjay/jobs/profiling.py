@@ -171,3 +171,67 @@ def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.count("v").alias("non_null"), F.approx_count_distinct("v", 0.01).alias("approx_distinct"))
     return agg.select("dataset_id", "column_name", "non_null",
                       F.least(F.col("approx_distinct"), F.col("non_null")).alias("approx_distinct"))
+
+
+# DuckDB statements stating what some of these jobs return.
+
+DETECT_DUPLICATE_ROWS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM staff_rows),
+g AS (SELECT dataset_id, count(*) AS n FROM l GROUP BY dataset_id, employee_id, name, department, salary, hire_date)
+SELECT dataset_id, CAST(sum(n - 1) AS BIGINT) AS duplicate_rows, CAST(sum(n) AS BIGINT) AS total_rows
+FROM g GROUP BY dataset_id HAVING sum(n - 1) > 0
+"""
+
+DETECT_MISSING_VALUES_SQL = """
+WITH l AS (SELECT DISTINCT * FROM staff_rows),
+u AS (SELECT dataset_id, 'employee_id' AS column_name, employee_id IS NULL AS miss FROM l
+      UNION ALL SELECT dataset_id, 'name', name IS NULL FROM l
+      UNION ALL SELECT dataset_id, 'department', department IS NULL FROM l
+      UNION ALL SELECT dataset_id, 'salary', salary IS NULL FROM l
+      UNION ALL SELECT dataset_id, 'hire_date', hire_date IS NULL FROM l),
+a AS (SELECT dataset_id, column_name, count_if(miss) AS missing, count(*) AS n FROM u GROUP BY ALL)
+SELECT dataset_id, column_name, CAST(missing AS BIGINT) AS missing, missing / n * 100 AS pct
+FROM a WHERE missing > 0 AND missing / n * 100 < 90
+"""
+
+DETECT_NEARLY_EMPTY_SQL = """
+WITH l AS (SELECT DISTINCT * FROM customer_rows),
+u AS (SELECT dataset_id, 'customer_id' AS column_name, customer_id IS NULL AS miss FROM l
+      UNION ALL SELECT dataset_id, 'customer_name', customer_name IS NULL FROM l
+      UNION ALL SELECT dataset_id, 'product_code', product_code IS NULL FROM l
+      UNION ALL SELECT dataset_id, 'city', city IS NULL FROM l
+      UNION ALL SELECT dataset_id, 'department', department IS NULL FROM l
+      UNION ALL SELECT dataset_id, 'salary', salary IS NULL FROM l
+      UNION ALL SELECT dataset_id, 'order_date', order_date IS NULL FROM l
+      UNION ALL SELECT dataset_id, 'rating', rating IS NULL OR isnan(rating) FROM l
+      UNION ALL SELECT dataset_id, 'purchase_amount', purchase_amount IS NULL FROM l
+      UNION ALL SELECT dataset_id, 'status', status IS NULL FROM l
+      UNION ALL SELECT dataset_id, 'notes', notes IS NULL FROM l),
+a AS (SELECT dataset_id, column_name, count_if(miss) AS missing, count(*) AS n FROM u GROUP BY ALL)
+SELECT dataset_id, column_name, CAST(missing AS BIGINT) AS missing, missing / n * 100 AS pct
+FROM a WHERE missing / n * 100 >= 90
+"""
+
+_CUSTOMER_NUMERIC = """
+WITH l AS (SELECT DISTINCT * FROM customer_rows),
+u AS (SELECT dataset_id, 'customer_id' AS column_name, CAST(customer_id AS DOUBLE) AS v FROM l
+      UNION ALL SELECT dataset_id, 'rating', CASE WHEN isnan(rating) THEN NULL ELSE rating END FROM l
+      UNION ALL SELECT dataset_id, 'purchase_amount', CAST(purchase_amount AS DOUBLE) FROM l),
+s AS (SELECT dataset_id, column_name, count(v) AS nn, count(DISTINCT v) AS d,
+             quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3 FROM u GROUP BY ALL)
+"""
+
+DETECT_ID_LIKE_SQL = _CUSTOMER_NUMERIC + """
+SELECT dataset_id, column_name, CASE WHEN nn > 0 THEN d / nn ELSE 0.0 END AS ratio,
+       CASE WHEN nn > 0 THEN d / nn ELSE 0.0 END > 0.9 AS id_like
+FROM s
+"""
+
+DETECT_OUTLIERS_SQL = _CUSTOMER_NUMERIC + """
+, f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM s
+        WHERE nn > 0 AND d / nn <= 0.9 AND q3 > q1)
+SELECT f.dataset_id, f.column_name, CAST(count_if(u.v < f.lower OR u.v > f.upper) AS BIGINT) AS affected, f.lower, f.upper
+FROM f JOIN u USING (dataset_id, column_name)
+GROUP BY f.dataset_id, f.column_name, f.lower, f.upper
+HAVING count_if(u.v < f.lower OR u.v > f.upper) > 0
+"""

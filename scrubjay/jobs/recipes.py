@@ -77,3 +77,14 @@ def reviewer_activity(spark: SparkSession, folder: str) -> DataFrame:
         F.min("approved_at").alias("first_at"),
         F.max("approved_at").alias("last_at"),
     )
+
+
+# DuckDB statement stating what one of these jobs returns.
+
+REVIEWER_ACTIVITY_SQL = """
+WITH a AS (SELECT a.* FROM approvals a SEMI JOIN (SELECT DISTINCT dataset_id, step_no FROM recipe_steps) s
+           ON a.dataset_id = s.dataset_id AND a.step_no = s.step_no)
+SELECT reviewer, CAST(count(DISTINCT (dataset_id, step_no)) AS BIGINT) AS steps,
+       CAST(count(DISTINCT dataset_id) AS BIGINT) AS datasets, min(approved_at) AS first_at, max(approved_at) AS last_at
+FROM a GROUP BY reviewer
+"""

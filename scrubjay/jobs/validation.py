@@ -67,3 +67,50 @@ def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
     """First 100 lines per staff dataset in file order, as text."""
     df = lines(spark, folder, STAFF)
     return report.sample_rows(df, STAFF.columns, 100, BY, "line_id")
+
+
+# DuckDB statements stating what some of these jobs return.
+
+CHECK_DUPLICATES_SQL = """
+WITH l AS (SELECT DISTINCT * FROM staff_rows),
+g AS (SELECT dataset_id, count(*) AS n FROM l GROUP BY dataset_id, employee_id, name, department, salary, hire_date)
+SELECT dataset_id, CASE WHEN sum(n - 1) > 0 THEN 'fail' ELSE 'pass' END AS status, CAST(sum(n - 1) AS BIGINT) AS surplus
+FROM g GROUP BY dataset_id
+"""
+
+CHECK_MISSING_SQL = """
+WITH l AS (SELECT DISTINCT * FROM customer_rows)
+SELECT dataset_id,
+       CASE WHEN sum(x) > 0 THEN 'warn' ELSE 'pass' END AS status, CAST(sum(x) AS BIGINT) AS missing_cells
+FROM (SELECT dataset_id,
+        (customer_id IS NULL)::INT + (customer_name IS NULL)::INT + (product_code IS NULL)::INT + (city IS NULL)::INT
+        + (department IS NULL)::INT + (salary IS NULL)::INT + (order_date IS NULL)::INT
+        + (rating IS NULL OR isnan(rating))::INT + (purchase_amount IS NULL)::INT + (status IS NULL)::INT
+        + (notes IS NULL)::INT AS x
+      FROM l)
+GROUP BY dataset_id
+"""
+
+CHECK_ROW_LOSS_SQL = """
+WITH l AS (SELECT DISTINCT dataset_id, line_id, purchase_amount FROM customer_rows),
+q AS (SELECT dataset_id, quantile_cont(purchase_amount, 0.25) AS q1, quantile_cont(purchase_amount, 0.75) AS q3
+      FROM l GROUP BY dataset_id),
+k AS (SELECT l.dataset_id, count(*) AS raw_rows,
+             count_if(l.purchase_amount IS NULL OR q.q1 IS NULL OR q.q3 = q.q1
+                      OR l.purchase_amount BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1)) AS clean_rows
+      FROM l LEFT JOIN q USING (dataset_id) GROUP BY l.dataset_id)
+SELECT dataset_id, CAST(raw_rows AS BIGINT) AS raw_rows, CAST(clean_rows AS BIGINT) AS clean_rows,
+       (raw_rows - clean_rows) / raw_rows * 100 AS loss_pct,
+       CASE WHEN (raw_rows - clean_rows) / raw_rows * 100 > 30 THEN 'warn'
+            WHEN raw_rows < clean_rows THEN 'fail' ELSE 'pass' END AS status
+FROM k
+"""
+
+SAMPLE_ROWS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM staff_rows),
+r AS (SELECT *, row_number() OVER (PARTITION BY dataset_id ORDER BY line_id) AS position FROM l)
+SELECT dataset_id, CAST(position AS INTEGER) AS position, line_id,
+       coalesce(CAST(employee_id AS VARCHAR), '') AS employee_id, coalesce(name, '') AS name,
+       coalesce(department, '') AS department, coalesce(salary, '') AS salary, coalesce(hire_date, '') AS hire_date
+FROM r WHERE position <= 100
+"""
