@@ -31,6 +31,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, BooleanType, StringType
@@ -79,7 +80,10 @@ class TableProfile:
         self.order = order
         skip = set(self.by) | ({order} if order else set())
         self.columns = [c for c in (columns or df.columns) if c not in skip]
+        # Every statistic below reads these rows; keep them once (memory, then
+        # disk) instead of re-reading and re-shuffling the input per branch.
         self.df = df.select(*[ref(c) for c in dict.fromkeys([*self.by, *([order] if order else []), *self.columns])])
+        self.df = self.df.persist(StorageLevel.MEMORY_AND_DISK)
         self.kinds = {c: (kinds or {}).get(c) or _kind(df, c) for c in self.columns}
         self.nearly_empty_pct = nearly_empty_pct
         self.numeric_share = numeric_share
@@ -114,7 +118,8 @@ class TableProfile:
     @cached_property
     def value_counts(self) -> DataFrame:
         """(group, pos, txt, num, cnt): every distinct cell value and its count."""
-        return self._cells().groupBy(*self.by, "pos", "txt", "num").agg(F.count(F.lit(1)).alias("cnt"))
+        counts = self._cells().groupBy(*self.by, "pos", "txt", "num").agg(F.count(F.lit(1)).alias("cnt"))
+        return counts.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def column_stats(self) -> DataFrame:
