@@ -57,3 +57,35 @@ def test_execution_log_and_validity(spark, data_root, scale):
             want_bad.append((r.dataset_id, r.step_no, r.op, p))
     assert rows_of(recipes.recipe_execution_log(spark, folder).collect()) == rows_of(want_log)
     assert rows_of(recipes.step_problems(spark, folder).collect()) == rows_of(want_bad)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approved_sets_and_op_frequency(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    steps = pd.read_parquet(f"{folder}/recipe_steps.parquet")
+    approvals = pd.read_parquet(f"{folder}/approvals.parquet")
+    existing = set(map(tuple, steps[["dataset_id", "step_no"]].values.tolist()))
+    want_sets = []
+    for ds in sorted(set(steps.dataset_id)):
+        a = approvals[approvals.dataset_id == ds]
+        valid = a.loc[pd.Series([(ds, s) in existing for s in a.step_no], index=a.index, dtype=bool)]
+        first = valid.approved_at.min() if len(valid) else None
+        want_sets.append((ds, tuple(sorted(set(valid.step_no.tolist()))), len(a) - len(valid),
+                          None if first is None or pd.isna(first) else first.to_pydatetime()))
+    got = [(r.dataset_id, tuple(r.approved), r.ignored, r.first_approved_at)
+           for r in recipes.approved_step_sets(spark, folder).collect()]
+    assert rows_of(got) == rows_of(want_sets)
+
+    appr = set(map(tuple, approvals[["dataset_id", "step_no"]].values.tolist()))
+    freq = {}
+    for r in steps.itertuples(index=False):
+        r = r._replace(column_name=None if pd.isna(r.column_name) else r.column_name,
+                       params=None if pd.isna(r.params) else r.params)
+        f = freq.setdefault(r.op, [0, set(), 0, 0])
+        f[0] += 1
+        f[1].add(r.dataset_id)
+        ok = (r.dataset_id, r.step_no) in appr
+        f[2] += ok
+        f[3] += ok and problem(r) is not None
+    want = [(op, n, len(ds), a, e) for op, (n, ds, a, e) in freq.items()]
+    assert rows_of(recipes.recipe_op_frequency(spark, folder).collect()) == rows_of(want)
