@@ -16,7 +16,7 @@ __all__ = [
     "PARSE_DATE_FORMATS", "DETECT_DATE_FORMATS",
     "col_of", "null_tokens", "is_missing_token", "nan_to_null", "strip_ws",
     "is_padded", "is_number", "to_number", "number_words", "parse_numeric",
-    "has_digit", "title_case", "date_fits", "parse_date", "first_date_format",
+    "has_digit", "title_case", "date_fits", "parse_date", "parse_date_by", "first_date_format",
     "sql_str",
 ]
 
@@ -150,6 +150,30 @@ def _state(total, cur, last, hund, ok, n) -> Column:
     )
 
 
+def _quote_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _number_words_sql(ref: str) -> str:
+    vocab = [(w, i) for i, w in enumerate(_UNITS)] + [(w, 20 + 10 * i) for i, w in enumerate(_TENS)] + list(_SCALES.items())
+    m = "map(" + ", ".join(f"'{w}', {v}L" for w, v in vocab) + ")"
+    v = f"try_element_at({m}, w)"
+    state = "named_struct('total', {t}, 'cur', {c}, 'last', {l}, 'hund', {h}, 'ok', {o}, 'n', s.n + 1)"
+    step = (
+        "CASE WHEN NOT s.ok THEN s "
+        f"WHEN {v} IS NULL THEN " + state.format(t="s.total", c="s.cur", l="s.last", h="s.hund", o="false") + " "
+        f"WHEN {v} < 100 THEN " + state.format(t="s.total", c=f"s.cur + {v}", l="s.last", h="s.hund", o="true") + " "
+        f"WHEN {v} = 100 THEN " + state.format(t="s.total", c="IF(s.cur = 0, 1L, s.cur) * 100L", l="s.last",
+                                              h="true", o="NOT s.hund AND s.cur < 100") + " "
+        "ELSE " + state.format(t=f"s.total + IF(s.cur = 0, 1L, s.cur) * {v}", c="0L", l=v, h="false",
+                               o=f"{v} < s.last") + " END"
+    )
+    words = f"filter(split(lower({ref}), '[ -]+'), x -> x != '' AND x != 'and')"
+    start = "named_struct('total', 0L, 'cur', 0L, 'last', 1000000000000L, 'hund', false, 'ok', true, 'n', 0)"
+    return (f"aggregate({words}, {start}, (s, w) -> {step}, "
+            "s -> IF(s.ok AND s.n > 0, s.total + s.cur, CAST(NULL AS BIGINT)))")
+
+
 def number_words(c) -> Column:
     """Read an English whole-number phrase (``Seventy-Two Thousand``) as a long.
 
@@ -157,8 +181,11 @@ def number_words(c) -> Column:
     below one thousand (optionally with ``hundred``) multiplies the following
     scale word; groups add up, with scale words in falling order.  Any other
     word, an empty phrase, or a repeated or misordered scale word gives null.
-    Implemented as a fold over the word array, so it stays in the JVM.
+    Implemented as a fold over the word array, so it stays in the JVM; given a
+    column name, the fold is sent to Spark as one SQL expression.
     """
+    if isinstance(c, str):
+        return F.expr(_number_words_sql(_quote_name(c)))
     c = col_of(c)
     vocab = _vocab()
     words = F.filter(F.split(F.lower(c), "[ -]+"), lambda w: (w != "") & (w != "and"))
@@ -185,8 +212,9 @@ def number_words(c) -> Column:
 
 def parse_numeric(c) -> Column:
     """Digits first, then English number words, as a double; else null."""
+    words = number_words(c).cast("double")
     c = col_of(c)
-    return F.coalesce(to_number(c), number_words(c).cast("double"))
+    return F.coalesce(to_number(c), words)
 
 
 def has_digit(c) -> Column:
@@ -213,8 +241,22 @@ def title_case(c) -> Column:
     return F.when(c.isNotNull(), F.array_join(fixed, ""))
 
 
+def _sql_lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _date_fits_sql(ref: str, fmt: str) -> str:
+    return f"({ref} RLIKE {_sql_lit(_DATE_SHAPES[fmt])} AND try_to_timestamp({ref}, '{fmt}') IS NOT NULL)"
+
+
+def _first_date_format_sql(ref: str, formats) -> str:
+    return "CASE " + " ".join(f"WHEN {_date_fits_sql(ref, f)} THEN '{f}'" for f in formats) + " END"
+
+
 def date_fits(c, fmt: str) -> Column:
     """True when the whole text is a real calendar date written as ``fmt``."""
+    if isinstance(c, str):
+        return F.expr(_date_fits_sql(_quote_name(c), fmt))
     c = col_of(c)
     return c.rlike(_DATE_SHAPES[fmt]) & F.try_to_timestamp(c, F.lit(fmt)).isNotNull()
 
@@ -226,6 +268,10 @@ def parse_date(c, fmt) -> Column:
     The date is taken from the parsed value in the session zone and cast to a
     zone-less timestamp, so no daylight-saving shift can move the wall time.
     """
+    if isinstance(c, str) and isinstance(fmt, str):
+        ref = _quote_name(c)
+        return F.expr(f"CAST(CASE WHEN {_date_fits_sql(ref, fmt)} THEN to_date(try_to_timestamp({ref}, '{fmt}')) END "
+                      "AS TIMESTAMP_NTZ)")
     c = col_of(c)
     if isinstance(fmt, str):
         return F.when(date_fits(c, fmt), F.to_date(F.try_to_timestamp(c, F.lit(fmt)))).cast("timestamp_ntz")
@@ -236,8 +282,20 @@ def parse_date(c, fmt) -> Column:
     return out
 
 
+def parse_date_by(name: str, fmt_name: str) -> Column:
+    """``parse_date`` for a text column and a column holding the format name,
+    both given by name and sent to Spark as one SQL expression."""
+    ref, fmt = _quote_name(name), _quote_name(fmt_name)
+    fmts = PARSE_DATE_FORMATS + [x for x in DETECT_DATE_FORMATS if x not in PARSE_DATE_FORMATS]
+    body = " ".join(f"WHEN {fmt} = '{f}' AND {_date_fits_sql(ref, f)} THEN to_date(try_to_timestamp({ref}, '{f}'))"
+                    for f in fmts)
+    return F.expr(f"CAST(CASE {body} END AS TIMESTAMP_NTZ)")
+
+
 def first_date_format(c, formats=PARSE_DATE_FORMATS) -> Column:
     """The first format in ``formats`` that reads the text, or null."""
+    if isinstance(c, str):
+        return F.expr(_first_date_format_sql(_quote_name(c), list(formats)))
     c = col_of(c)
     out = None
     for f in formats:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubjay.functions.expressions import (
-    PARSE_DATE_FORMATS, first_date_format, number_words, parse_date,
+    PARSE_DATE_FORMATS, first_date_format, number_words, parse_date_by,
     parse_numeric, strip_ws, title_case,
 )
 from scrubjay.operators import cleaning
@@ -53,7 +53,7 @@ def parse_hire_dates(spark: SparkSession, folder: str) -> DataFrame:
     fmts = (df.select("dataset_id", "line_id", guess.alias("fmt")).where(F.col("fmt").isNotNull())
             .groupBy("dataset_id").agg(F.min_by("fmt", "line_id").alias("fmt")))
     out = attach(df.select("dataset_id", "line_id", "hire_date"), fmts, ["dataset_id"])
-    return out.select("dataset_id", "line_id", parse_date("hire_date", F.col("fmt")).alias("hire_ts"))
+    return out.select("dataset_id", "line_id", parse_date_by("hire_date", "fmt").alias("hire_ts"))
 
 
 def department_categories(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType, StringType, TimestampNTZType
 
 from scrubjay.functions.expressions import (
-    PARSE_DATE_FORMATS, first_date_format, parse_date, parse_numeric, strip_ws,
-    title_case, to_number,
+    PARSE_DATE_FORMATS, first_date_format, parse_date, parse_date_by, parse_numeric, strip_ws,
+    number_words, title_case, to_number,
 )
 from scrubjay.operators.common import attach, has_column, is_numeric, is_text, ref
 from scrubjay.operators.quantiles import exact_quantiles
@@ -76,7 +76,7 @@ def coerce_numeric(df: DataFrame, column: str) -> DataFrame:
         return df
     if is_numeric(df, column):
         return df
-    value = numeric_value(df, column, words=True)
+    value = F.coalesce(to_number(ref(column)), number_words(column).cast("double"))
     return _replace(df, column, value)
 
 
@@ -92,7 +92,7 @@ def coerce_datetime(df: DataFrame, column: str, fmt: str | None = None, by: Sequ
         return df
     if fmt is not None:
         return _replace(df, column, parse_date(ref(column), fmt))
-    guess = first_date_format(ref(column), PARSE_DATE_FORMATS)
+    guess = first_date_format(column, PARSE_DATE_FORMATS)
     ordering = ref(order) if order else F.monotonically_increasing_id()
     keys = list(by) or []
     probe = df.select(*[ref(k) for k in keys], guess.alias("__fmt"), ordering.alias("__ord"))
@@ -100,7 +100,7 @@ def coerce_datetime(df: DataFrame, column: str, fmt: str | None = None, by: Sequ
     fmts = (probe.groupBy(*keys).agg(F.min_by("__fmt", "__ord").alias("__fmt")) if keys
             else probe.agg(F.min_by("__fmt", "__ord").alias("__fmt")))
     out = attach(df, fmts, keys)
-    return _replace(out, column, parse_date(ref(column), F.col("__fmt"))).drop("__fmt")
+    return _replace(out, column, parse_date_by(column, "__fmt")).drop("__fmt")
 
 
 def coerce_category(df: DataFrame, column: str) -> DataFrame:
