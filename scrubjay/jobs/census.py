@@ -142,7 +142,7 @@ def whitespace_kind_census(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(v.contains("  ")).alias("double_space"),
         F.count_if(v.contains("\t")).alias("tab"),
         F.count_if(v.contains("\n") | v.contains("\r")).alias("line_break"),
-        F.count_if(v.contains(" ")).alias("nbsp"),
+        F.count_if(v.contains("\u00a0")).alias("nbsp"),
     )
 
 
