@@ -11,6 +11,7 @@ from scrubjay.functions.expressions import (
 )
 from scrubjay.operators import cleaning
 from scrubjay.operators.common import attach
+from scrubjay.operators.ordered import position_in_group
 from scrubjay.sources.tables import CUSTOMER, STAFF, lines, with_nan_as_null
 
 
@@ -60,9 +61,8 @@ def department_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Sorted distinct department values per staff dataset (its categories)."""
     df = lines(spark, folder, STAFF)
     cats = df.select("dataset_id", "department").where(F.col("department").isNotNull()).distinct()
-    from pyspark.sql import Window
-    w = Window.partitionBy("dataset_id").orderBy("department")
-    return cats.select("dataset_id", F.row_number().over(w).cast("int").alias("position"), F.col("department").alias("category"))
+    numbered = position_in_group(cats, ["dataset_id"], "department", "position")
+    return numbered.select("dataset_id", F.col("position").cast("int").alias("position"), F.col("department").alias("category"))
 
 
 def drop_notes_column(spark: SparkSession, folder: str) -> DataFrame:
