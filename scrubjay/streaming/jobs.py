@@ -46,6 +46,19 @@ def _stream(spark: SparkSession, folder: str, table: str, max_files: int | None
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _disk_backed_state(spark: SparkSession) -> None:
+    """Keep deduplication state in RocksDB (on local disk, checkpointed to the
+    shared folder) unless the session already chose a state store: the set of
+    line_ids seen grows with the data and must not live in executor memory."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -79,6 +92,7 @@ def _overwrite_sink(path: str):
 def stream_dataset_counts(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Running per-dataset line and null counts over the staff line stream."""
     table, ckpt = _paths(spark, folder, "dataset_counts")
+    _disk_backed_state(spark)
     lines = _stream(spark, folder, STAFF.table, max_files).dropDuplicates(["line_id"])
     counts = lines.groupBy("dataset_id").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -93,6 +107,7 @@ def stream_dataset_counts(spark: SparkSession, folder: str, max_files: int | Non
 def stream_hourly_arrivals(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Lines and datasets per loaded_at hour over both line streams."""
     table, ckpt = _paths(spark, folder, "hourly_arrivals")
+    _disk_backed_state(spark)
     cols = ["dataset_id", "line_id", "loaded_at"]
     both = _stream(spark, folder, STAFF.table, max_files).select(*cols).unionByName(
         _stream(spark, folder, CUSTOMER.table, max_files).select(*cols))
