@@ -92,6 +92,12 @@ class TableProfile:
         self.date_sample = date_sample
         self.date_share = date_share
 
+    def unpersist(self) -> None:
+        """Release the cached rows and value counts once the results are written."""
+        self.df.unpersist()
+        if "value_counts" in self.__dict__:
+            self.value_counts.unpersist()
+
     # -- column metadata as literal lookups -------------------------------
     def _name_of(self, pos: Column) -> Column:
         return F.element_at(F.array(*[F.lit(c) for c in self.columns]), pos + 1)
