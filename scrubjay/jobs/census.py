@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubjay.functions.expressions import (
     MISSING_TOKENS, PARSE_DATE_FORMATS, WS, first_date_format, is_number,
-    is_padded, number_words, parse_numeric, strip_ws,
+    number_words, parse_numeric, strip_ws,
 )
 from scrubjay.operators import cleaning
 from scrubjay.operators.ordered import suffix_min

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubjay.plans.steps import approved_steps, step_problem, step_status
+from scrubjay.plans.steps import step_problem, step_status
 from scrubjay.session import source_key, work_path
 from scrubjay.sources.tables import SPECS, read_table
 

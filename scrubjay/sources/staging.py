@@ -10,7 +10,6 @@ or merging a batch twice, adds nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from scrubjay.sources.tables import TableSpec, distinct_lines, with_missing_as_null

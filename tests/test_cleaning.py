@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from scrubjay.operators import cleaning
 from scrubjay.plans.profile import TableProfile
 from scrubjay.plans.validate import validate_table

@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import pandas as pd
-import pytest
 
 from scrubjay.jobs import cells, profiling, refresh, staging, uploads
 from tests import bruteforce as B
