@@ -41,3 +41,16 @@ def test_profile_plan_is_jvm_only(spark, data_root):
     ranged = exact_quantiles(spark.range(100).selectExpr("id % 3 AS g", "CAST(id AS DOUBLE) AS v"), "v", [0.5], by=["g"])
     text = ranged._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning" in text.lower()
+
+
+def test_profile_shuffles_do_not_grow_with_width(spark):
+    from scrubjay.plans.profile import TableProfile
+
+    def exchanges(ncols):
+        cols = ", ".join(f"c{i} string" for i in range(ncols))
+        df = spark.createDataFrame([tuple(f"v{j}" for _ in range(ncols)) for j in range(5)], cols)
+        df = df.withColumn("n", df.c0.substr(2, 1).cast("long"))
+        plan = TableProfile(df).issues._jdf.queryExecution().executedPlan().toString()
+        return plan.count("Exchange")
+
+    assert exchanges(2) == exchanges(12)
