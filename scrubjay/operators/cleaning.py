@@ -5,7 +5,7 @@ the input is never changed.  Tools that need a statistic (mean, median, mode,
 quartiles) take optional group keys ``by``: the statistic is then computed per
 group with one aggregate and joined back, so one call cleans every dataset of
 a combined table at once.  A tool asked for a column that does not exist, or
-of the wrong type, returns its input unchanged, as the tool contract promises.
+of the wrong type, returns its input unchanged.
 """
 
 from __future__ import annotations

@@ -25,7 +25,7 @@ def stage_lines(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def read_staged(spark: SparkSession, path: str, spec: TableSpec, schema: str) -> DataFrame | None:
-    """The staging table at ``path`` in contract column order, or None if absent."""
+    """The staging table at ``path`` in staging column order, or None if absent."""
     try:
         df = spark.read.schema(schema).parquet(path)
     except AnalysisException:
