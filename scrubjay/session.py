@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,23 +34,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     SparkContext).  Staging tables, stream checkpoints and exported files
     live below it, so every executor sees them and they survive executor loss.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and context.master.startswith("local"):
         # A single-machine session has no shared storage to name; its own
         # temporary folder is the shared folder.
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="scrubjay-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="scrubjay-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store path) before running scrubjay jobs"
+            "spark.checkpoint.dir is not set; name a shared folder (for example an "
+            "object-store path) when building the session, before running scrubjay jobs"
         )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
