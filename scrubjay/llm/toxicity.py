@@ -28,11 +28,17 @@ PREFIX = 4
 PLAIN_WORDS = 800_000
 
 
+def _hashes(word: str) -> list[int]:
+    """Hash of a word without punctuation and, for longer words, of its first letters."""
+    word = word.strip(".,;:!?\"'()[]*#$%&|<>")
+    parts = [word, word[:PREFIX] + "-"][:1 + (len(word) > PREFIX)] if word else []
+    return [xxhash.xxh32_intdigest(p.encode("utf-8", "replace")) for p in parts]
+
+
 def features(text: str | None) -> np.ndarray:
-    """Hashes of the distinct words of a text and of the first letters of longer ones, ascending."""
-    words = {w.strip(".,;:!?\"'()[]*#$%&|<>") for w in set((text or "").lower().split())}
-    parts = words | {w[:PREFIX] + "-" for w in words if len(w) > PREFIX}
-    return np.unique(np.fromiter((xxhash.xxh32_intdigest(p.encode("utf-8", "replace")) for p in parts if p), np.int64))
+    """Hashes of the distinct words of a text and of their first letters, ascending."""
+    found = {h for w in set((text or "").lower().split()) for h in _hashes(w)}
+    return np.array(sorted(found), np.int64)
 
 
 class Linear:
@@ -89,15 +95,18 @@ class Chain:
 
         Most words bear on no model; they are remembered and skipped at once.
         """
-        used = np.unique(np.concatenate([m.words for m in self.models]))
+        used = {int(h) for m in self.models for h in m.words}
         if len(self.plain) > PLAIN_WORDS:
             self.plain = set()
         out = []
         for text in texts:
-            words = set((text or "").lower().split()) - self.plain
-            hits = [np.intersect1d(features(w), used, assume_unique=True) for w in words]
-            self.plain.update(w for w, h in zip(words, hits) if not len(h))
-            out.append(np.unique(np.concatenate([*hits, np.array([], np.int64)])))
+            found: set[int] = set()
+            for word in set((text or "").lower().split()) - self.plain:
+                if hits := used.intersection(_hashes(word)):
+                    found |= hits
+                else:
+                    self.plain.add(word)
+            out.append(np.array(sorted(found), np.int64))
         return out
 
     def predict(self, documents: list[np.ndarray]) -> np.ndarray:
