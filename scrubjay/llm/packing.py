@@ -19,8 +19,10 @@ from scrubjay.llm.frames import number_in_group, pick
 
 CAPACITY = 4096
 END_ID = 1
-#: Words whose ids a worker remembers; beyond it, it starts anew with the next batch.
-REMEMBERED_WORDS = 800_000
+#: Words whose ids a worker remembers; beyond it, it starts anew.
+REMEMBERED_WORDS = 600_000
+#: Texts that are split into words at a time.
+TEXTS = 200
 #: A run of Latin letters, then a run of ASCII punctuation without the apostrophe: one pre-token each.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
 
@@ -84,16 +86,19 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id: str = "doc_id", text:
     end = np.array([END_ID], "<u4").tobytes()
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(definition.value)
         for batch in batches:
-            out = []
-            for key, data in zip(batch["id"], _encoder(definition.value).encode(batch["text"].tolist())):
-                data += end
-                for k, at in enumerate(range(0, len(data), 4 * capacity)):
-                    part = data[at:at + 4 * capacity]
-                    ids = np.frombuffer(part, "<i4") if with_ids else None
-                    out.append((key, k, at // 4, len(part) // 4, zlib.crc32(part), ids))
-            found = pd.DataFrame(out, columns=["id", "piece", "start", "length", "ids_crc32", "ids"])
-            yield found if with_ids else found.drop(columns="ids")
+            for first in range(0, len(batch), TEXTS):
+                part = batch.iloc[first:first + TEXTS]
+                out = []
+                for key, data in zip(part["id"], encoder.encode(part["text"].tolist())):
+                    data += end
+                    for k, at in enumerate(range(0, len(data), 4 * capacity)):
+                        piece = data[at:at + 4 * capacity]
+                        ids = np.frombuffer(piece, "<i4") if with_ids else None
+                        out.append((key, k, at // 4, len(piece) // 4, zlib.crc32(piece), ids))
+                found = pd.DataFrame(out, columns=["id", "piece", "start", "length", "ids_crc32", "ids"])
+                yield found if with_ids else found.drop(columns="ids")
 
     picked = pick(docs, id=id, text=text)
     kind = picked.schema["id"].dataType.simpleString()

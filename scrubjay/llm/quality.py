@@ -19,8 +19,10 @@ from scrubjay.llm.frames import pick, unpack, with_picked
 BUCKETS = 16384
 #: Labelled documents that the trusted multinomial is counted on, at most.
 TRUSTED_DOCUMENTS = 20000
+#: Counts added to each bucket.
+SMOOTHING = 20
 #: Mean log-likelihood ratio per n-gram below which a document is rejected.
-THRESHOLD = -0.045
+THRESHOLD = -0.065
 MIN_WORDS = 50
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -55,21 +57,19 @@ def trusted_ids(labels: DataFrame, id: str = "doc_id", quality: str = "quality",
 def ngram_weights(docs: DataFrame, trusted: DataFrame, id: str = "doc_id", text: str = "text") -> list[float]:
     """Log ratio of each bucket's share in the trusted documents to its share in all documents.
 
-    Both shares are smoothed by one count a bucket. The result has ``BUCKETS``
-    numbers, whatever the corpus size; without trusted documents all are 0.
+    ``SMOOTHING`` is added to the counts of a bucket and to those expected there,
+    so rare n-grams weigh little. The result has ``BUCKETS`` numbers, whatever
+    the corpus size; without trusted documents all are 0.
     """
     marked = pick(docs, id=id, text=text).join(F.broadcast(trusted.withColumn("good", F.lit(1))), "id", "left")
     counted = _with_ngrams(marked.select("good", _words(F.col("text")).alias("words")))
     grams = counted.select("good", F.explode_outer("grams").alias("gram"))
     counts = grams.where("gram is not null").groupBy(_bucket("gram").alias("gram")).agg(F.count("*").alias("raw"), F.count("good").alias("good")).collect()
-    raw, good = [1] * BUCKETS, [1] * BUCKETS
-    for row in counts:
-        raw[row.gram] += row.raw
-        good[row.gram] += row.good
-    if sum(good) == BUCKETS:
-        return [0.0] * BUCKETS
-    shift = math.log(sum(raw) / sum(good))
-    return [math.log(g / r) + shift for g, r in zip(good, raw)]
+    share = sum(row.good for row in counts) / max(1, sum(row.raw for row in counts))
+    weights = [0.0] * BUCKETS
+    for row in counts if share else []:
+        weights[row.gram] = math.log((row.good + SMOOTHING) / (share * row.raw + SMOOTHING))
+    return weights
 
 
 def _measured(docs: DataFrame, weights: list[float]) -> DataFrame:
@@ -106,10 +106,9 @@ def _measured(docs: DataFrame, weights: list[float]) -> DataFrame:
     docs = docs.withColumn("n_repeat_words", F.size(F.array_distinct(covered)).cast("long")).drop("again")
 
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    docs = docs.withColumn("base_failed", failed)
-    kept = ~F.col("base_failed") & (F.col("score") >= THRESHOLD)
     # The row number, never negative, keeps Spark from copying these expressions into a filter on the verdict.
-    return docs.withColumn("kept", kept & (F.monotonically_increasing_id() >= 0))
+    docs = docs.withColumn("base_failed", failed & (F.monotonically_increasing_id() >= 0))
+    return docs.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= THRESHOLD))
 
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score", "base_failed", "kept"]

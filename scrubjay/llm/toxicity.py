@@ -25,7 +25,7 @@ FOLDS = 4
 FEATURES, LEAST_DOCUMENTS = 300, 4
 PREFIX = 4
 #: Words without weight that a worker remembers before it starts anew.
-PLAIN_WORDS = 800_000
+PLAIN_WORDS = 600_000
 
 
 def _hashes(word: str) -> list[int]:
@@ -153,7 +153,7 @@ def score_toxicity(docs: DataFrame, chain: Chain | None, categories: Sequence[st
     def scored(texts: pd.Series) -> pd.DataFrame:
         if model.value is None:
             return pd.DataFrame(np.full((len(texts), len(categories)), np.nan), columns=[f"p{i}" for i in range(len(categories))])
-        parts = [model.value.predict(model.value.read(texts[at:at + 2000])) for at in range(0, len(texts), 2000)]
+        parts = [model.value.predict(model.value.read(texts[at:at + 200])) for at in range(0, len(texts), 200)]
         return pd.DataFrame(np.concatenate(parts), columns=[f"p{i}" for i in range(len(categories))])
 
     rows = pick(docs, id=id, text=text).withColumn("found", scored("text"))
