@@ -225,7 +225,7 @@ def has_digit(c) -> Column:
 def title_case(c) -> Column:
     """Title case where any character that is not a cased letter starts a word.
 
-    Each maximal run of cased letters becomes its first letter upper case and
+    Each maximal run of cased letters becomes its first letter in title case and
     the rest lower case; every other character is kept (``o'neil`` gives
     ``O'Neil``, ``a1b`` gives ``A1B``).
     """
@@ -233,10 +233,7 @@ def title_case(c) -> Column:
     runs = F.regexp_extract_all(c, F.lit(f"([{CASED}]+|[^{CASED}]+)"), 1)
     fixed = F.transform(
         runs,
-        lambda r: F.when(
-            r.rlike(f"^[{CASED}]"),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
-        ).otherwise(r),
+        lambda r: F.when(r.rlike(f"^[{CASED}]"), F.initcap(r)).otherwise(r),
     )
     return F.when(c.isNotNull(), F.array_join(fixed, ""))
 

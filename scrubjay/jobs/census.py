@@ -210,16 +210,16 @@ def events_value_outliers(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(F.when(F.col("value").isNotNull(), F.col("c")).otherwise(0)).alias("non_null"),
         F.count("value").alias("distinct"))
     fences = cleaning.outlier_fences(ev, "value").select("q1", "q3", "lower", "upper")
-    out = basic.crossJoin(fences)
-    inside = counts.crossJoin(F.broadcast(fences.select("lower", "upper", "q1", "q3"))).agg(
+    out = basic.join(fences, F.lit(True), "left")  # one row even without any value
+    inside = counts.join(F.broadcast(fences.select("lower", "upper", "q1", "q3")), F.lit(True), "left").agg(
         F.sum(F.when((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")), F.col("c")).otherwise(0)).alias("outliers"),
-        F.sum(F.when(F.col("value").isNull() | (F.col("q1") == F.col("q3")) | F.col("value").between(F.col("lower"), F.col("upper")), F.col("c")).otherwise(0)).alias("kept"))
+        F.sum(F.when(F.col("value").isNull() | F.col("q1").isNull() | (F.col("q1") == F.col("q3")) | F.col("value").between(F.col("lower"), F.col("upper")), F.col("c")).otherwise(0)).alias("kept"))
     out = out.crossJoin(inside)
     ratio = F.when(F.col("non_null") > 0, F.col("distinct") / F.col("non_null")).otherwise(F.lit(0.0))
     pct, _ = loss_status(F.col("rows"), F.col("kept"))
     return out.select(
         F.col("rows").cast("long").alias("rows"), F.col("non_null").cast("long").alias("non_null"), ratio.alias("ratio"),
-        (ratio > 0.9).alias("id_like"), "q1", "q3", "lower", "upper", F.col("outliers").cast("long").alias("outliers"),
+        (ratio > 0.9).alias("id_like"), "q1", "q3", "lower", "upper", F.coalesce(F.col("outliers"), F.lit(0)).cast("long").alias("outliers"),
         F.coalesce(F.col("kept"), F.col("rows")).cast("long").alias("kept"), pct.alias("loss_pct"),
         F.when(pct > 30, "warn").otherwise("pass").alias("status"))
 

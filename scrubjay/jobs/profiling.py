@@ -131,9 +131,7 @@ def issue_counts_by_kind(spark: SparkSession, folder: str) -> DataFrame:
 def issue_list_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The staff issue list labelled for reading (Entire Table, Missing Values...)."""
     iss = dataset_profile(spark, folder, STAFF).issues
-    label = F.array_join(
-        F.transform(F.split(F.col("issue"), "_"),
-                    lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30)))), " ")
+    label = F.initcap(F.replace("issue", F.lit("_"), F.lit(" ")))
     return iss.select("dataset_id", "seq", F.coalesce("column_name", F.lit("Entire Table")).alias("column_label"),
                       label.alias("issue_label"))
 

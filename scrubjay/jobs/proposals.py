@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from scrubjay.jobs.profiling import dataset_profile
 from scrubjay.operators.cleaning import TOOLS
 from scrubjay.plans.recommend import recommend_steps
+from scrubjay.session import materialize
 from scrubjay.sources.tables import CUSTOMER, STAFF
 
 REPLY_SCHEMA = ("struct<plan_reasoning:string, steps:array<struct<op:string, column:string, "
@@ -48,7 +49,8 @@ def model_recipe_proposals(spark: SparkSession, folder: str, propose: Callable[[
         prompt = F.to_json(F.struct(F.array(*[F.lit(c) for c in spec.columns]).alias("columns"), "row_count",
                                     F.coalesce("issues", F.array()).alias("issues")))
         prompts = rows.join(issues, "dataset_id", "left").select("dataset_id", prompt.alias("prompt"))
-        replies = _ask(prompts, propose).withColumn("parsed", F.from_json("reply", REPLY_SCHEMA))
+        replies = materialize(_ask(prompts, propose), "replies")  # asked once, read twice
+        replies = replies.withColumn("parsed", F.from_json("reply", REPLY_SCHEMA))
         ok = F.col("parsed.steps").isNotNull() & F.forall("parsed.steps", lambda s: s["op"].isin(list(TOOLS)))
         model = replies.where(ok).select("dataset_id", F.posexplode("parsed.steps").alias("step_no", "s")).select(
             "dataset_id", F.col("step_no").cast("int").alias("step_no"), F.col("s.op").alias("op"),

@@ -11,10 +11,13 @@ from scrubjay.sources.tables import SPECS, read_table
 
 
 def recipe_execution_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Status of every recipe step when its dataset's approved steps run."""
+    """Status of every recipe step when its dataset's approved steps run, also written as the audit log table."""
     steps = read_table(spark, folder, "recipe_steps")
     approvals = read_table(spark, folder, "approvals")
-    return step_status(steps, approvals).select("dataset_id", "step_no", "op", "column_name", "status")
+    path = work_path(spark, source_key(folder), "audit_log")
+    log = step_status(steps, approvals).select("dataset_id", "step_no", "op", "column_name", "status")
+    log.write.mode("overwrite").parquet(path)
+    return spark.read.schema(log.schema).parquet(path)
 
 
 def approved_step_sets(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,18 +27,22 @@ def _read_state(spark: SparkSession, path: str) -> dict | None:
 def refresh_changed_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Re-profile only staff datasets with lines loaded since the last run.
 
-    State (the current issue table's location and the last loaded_at
-    processed) is one small JSON record written after the new table version;
-    a run that stops before writing it is simply redone from the old state.
+    State (the current issue table and the number of lines profiled in each
+    dataset) is named by one small JSON record written after the new tables; a
+    run that stops before writing it is simply redone from the old state. A
+    dataset with another number of lines has changed, whatever their times.
     """
     root = work_path(spark, source_key(folder), "issue_store")
     state = _read_state(spark, root + "/state")
     raw = lines(spark, folder, STAFF)
-    high = raw.agg(F.max("loaded_at")).first()[0]
-    if state is not None and high is not None and str(high) <= state["last_loaded_at"]:
-        return spark.read.schema(ISSUE_SCHEMA).parquet(state["table"]).select(*ISSUE_COLUMNS)
-    changed = raw.select("dataset_id").distinct() if state is None else (
-        raw.where(F.col("loaded_at") > F.lit(state["last_loaded_at"]).cast("timestamp_ntz")).select("dataset_id").distinct())
+    seen = fresh_path(spark, "profiled-lines")
+    raw.groupBy("dataset_id").count().write.parquet(seen)
+    sizes = spark.read.parquet(seen)
+    changed = sizes.select("dataset_id")
+    if state is not None:
+        changed = sizes.join(spark.read.parquet(state["lines"]), ["dataset_id", "count"], "left_anti").select("dataset_id")
+        if changed.isEmpty():
+            return spark.read.schema(ISSUE_SCHEMA).parquet(state["table"]).select(*ISSUE_COLUMNS)
     subset = with_nan_as_null(raw.join(changed, "dataset_id", "left_semi"), STAFF)
     kinds = {c: ("numeric" if c in STAFF.numeric else "text") for c in STAFF.columns}
     fresh = TableProfile(subset, list(STAFF.columns), by=["dataset_id"], order="line_id", kinds=kinds).issues.select(*ISSUE_COLUMNS)
@@ -47,6 +51,6 @@ def refresh_changed_profiles(spark: SparkSession, folder: str) -> DataFrame:
         fresh = kept.unionByName(fresh)
     table = fresh_path(spark, "issues")
     fresh.write.parquet(table)
-    record = json.dumps({"table": table, "last_loaded_at": str(high)})
+    record = json.dumps({"table": table, "lines": seen})
     spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("overwrite").text(root + "/state")
     return spark.read.schema(ISSUE_SCHEMA).parquet(table).select(*ISSUE_COLUMNS)

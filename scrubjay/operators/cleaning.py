@@ -129,17 +129,13 @@ def drop_column(df: DataFrame, column: str) -> DataFrame:
     return df.select(*[ref(c) for c in df.columns if c != column])
 
 
-def fill_values(df: DataFrame, column: str, strategy: str, by: Sequence[str] = (), fill_value=None) -> DataFrame | None:
+def fill_values(df: DataFrame, column: str, strategy: str, by: Sequence[str] = ()) -> DataFrame | None:
     """Per-group fill value for ``column`` as a one-row-per-group DataFrame.
 
     Columns: the group keys and ``__fill`` (typed like the filled column where
     possible).  ``None`` for an unknown strategy.
     """
     keys = list(by)
-    if strategy == "constant":
-        value = "" if fill_value is None else fill_value
-        stats = df.select(*[ref(k) for k in keys]).distinct() if keys else df.sparkSession.range(1).select()
-        return stats.withColumn("__fill", F.lit(value))
     if strategy in ("mean", "median"):
         num = numeric_value(df, column)
         if strategy == "mean":
@@ -170,11 +166,12 @@ def fill_missing(df: DataFrame, column: str, strategy: str = "mode", fill_value=
     """
     if not has_column(df, column):
         return df
-    stats = fill_values(df, column, strategy, by, fill_value)
-    if stats is None:
+    constant = strategy == "constant"
+    stats = None if constant else fill_values(df, column, strategy, by)
+    if stats is None and not constant:
         return df
     dtype = df.schema[column].dataType
-    fill = F.col("__fill")
+    fill = F.lit("" if fill_value is None else fill_value) if constant else F.col("__fill")
     current = ref(column)
     missing = current.isNull()
     if isinstance(dtype, DoubleType):
@@ -185,7 +182,7 @@ def fill_missing(df: DataFrame, column: str, strategy: str = "mode", fill_value=
         value = F.when(~missing, current.cast("double")).otherwise(fill.cast("double"))
     else:
         value = F.when(~missing, current).otherwise(fill.cast(dtype))
-    out = attach(df, stats, by)
+    out = df if constant else attach(df, stats, by)
     return _replace(out, column, value).drop("__fill")
 
 

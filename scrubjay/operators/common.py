@@ -34,11 +34,12 @@ def attach(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
     ``stats`` has one row per group.  With groups, this is a left join on the
     group keys: adaptive execution broadcasts the statistics when their
     measured size is small and otherwise splits skewed groups of the big side.
-    Without groups the statistics are a single row, broadcast outright.
+    Without groups the statistics are one row at most, broadcast outright;
+    without that row (no usable value) they are null.
     """
     if by:
         return df.join(stats, on=list(by), how="left")
-    return df.crossJoin(F.broadcast(stats))
+    return df.join(F.broadcast(stats), F.lit(True), "left")
 
 
 def first_rows(df: DataFrame, k: int, by: Sequence[str], order: Sequence[Column | str], name: str = "position") -> DataFrame:

@@ -13,11 +13,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scrubjay.session import materialize
+
+
+def in_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``df`` cut into slices by ``order``, numbered in the column ``__p``.
+
+    Spark samples the bounds anew each time a range partitioning is planned, so
+    the slices are stored once; every reader then sees the same ones.
+    """
+    return materialize(df.repartitionByRange(*order).withColumn("__p", F.spark_partition_id()), "slices")
+
 
 def suffix_min(df: DataFrame, by: Sequence[str], order: str, value: str, out: str) -> DataFrame:
     """Add ``out``: the minimum ``value`` over rows of the same group with a greater ``order``."""
     by = list(by)
-    ranged = df.repartitionByRange(*by, order).withColumn("__p", F.spark_partition_id())
+    ranged = in_slices(df, [*by, order])
     slices = ranged.groupBy(*by, "__p").agg(F.min(value).alias("__smin"))
     later = Window.partitionBy(*by).orderBy(F.col("__p").desc()).rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select(*by, "__p", F.min("__smin").over(later).alias("__after"))
@@ -35,7 +46,7 @@ def position_in_group(df: DataFrame, by: Sequence[str], order: str, out: str) ->
     and offset by the sizes of the group's earlier slices (a small table).
     """
     by = list(by)
-    ranged = df.repartitionByRange(*by, order).withColumn("__p", F.spark_partition_id())
+    ranged = in_slices(df, [*by, order])
     slices = ranged.groupBy(*by, "__p").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*by).orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select(*by, "__p", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))

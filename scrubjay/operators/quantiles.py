@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scrubjay.operators.ordered import in_slices
+
 _KEY = "__grp"
 
 
@@ -59,7 +61,7 @@ def quantiles_from_counts(
     """
     keys = _keys(by)
     ranged = counts.select(*keys, F.col(value).alias("__v"), F.col(weight).alias("__c"))
-    ranged = ranged.repartitionByRange(*keys, "__v").withColumn("__p", F.spark_partition_id())
+    ranged = in_slices(ranged, [*keys, "__v"])
 
     # Weight of each (group, slice) and the weight of the group's earlier slices.
     slices = ranged.groupBy(*keys, "__p").agg(F.sum("__c").alias("__pc"))

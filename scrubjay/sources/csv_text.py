@@ -22,8 +22,8 @@ from scrubjay.functions.expressions import MISSING_TOKENS
 RECORD_SCHEMA = "upload_id long, row_no long, fields array<string>"
 
 BOOLEAN_WORDS = ["True", "TRUE", "true", "False", "FALSE", "false"]
-INTEGER_PATTERN = r"^[+-]?\d+$"
-FLOAT_PATTERN = r"(?i)^[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf(inity)?)$"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
+FLOAT_PATTERN = r"(?i)^[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf(inity)?)\z"
 
 
 def csv_records(uploads: DataFrame) -> DataFrame:
@@ -39,6 +39,7 @@ def csv_records(uploads: DataFrame) -> DataFrame:
 
         import pandas as _pd
 
+        _csv.field_size_limit(2**31 - 1)  # no limit in practice; Python's own would fail the whole job
         for batch in batches:
             ids, nos, fields = [], [], []
             for upload_id, body in zip(batch["upload_id"], batch["body"]):
@@ -47,14 +48,15 @@ def csv_records(uploads: DataFrame) -> DataFrame:
                     body = body[1:]
                 row_no = 0
                 for rec in _csv.reader(_io.StringIO(body, newline="")):
-                    if not rec or (len(rec) == 1 and rec[0].strip(" \t") == ""):
+                    if not rec or (len(rec) == 1 and rec[0] and not rec[0].strip(" \t")):
                         continue
                     ids.append(upload_id)
                     nos.append(row_no)
                     fields.append(rec)
                     row_no += 1
             yield _pd.DataFrame({"upload_id": _pd.Series(ids, dtype="int64"),
-                                 "row_no": _pd.Series(nos, dtype="int64"), "fields": fields})
+                                 "row_no": _pd.Series(nos, dtype="int64"),
+                                 "fields": _pd.Series(fields, dtype="object")})
 
     return uploads.select("upload_id", "body").mapInPandas(tokenize, RECORD_SCHEMA)
 

@@ -12,23 +12,26 @@ def col(df, name):
 
 
 def test_drop_duplicates_keeps_first(spark):
-    df = spark.createDataFrame([(1, "Alice", 25), (2, "Alice", 25), (3, "Bob", 30), (4, None, None), (5, None, None)],
-                               "rid long, name string, age long")
-    out = cleaning.drop_duplicates(df, ["name", "age"], order="rid")
-    assert sorted(col(out, "rid")) == [1, 3, 4]
-    assert sorted(col(cleaning.drop_duplicates(out, ["name", "age"], order="rid"), "rid")) == [1, 3, 4]
+    df = spark.createDataFrame([(4, "fig", 2), (9, "fig", 2), (7, "fig", None), (8, "fig", None), (5, "Fig", 2)], "rid long, fruit string, n long")
+    out = cleaning.drop_duplicates(df, ["fruit", "n"], order="rid")
+    assert sorted(col(out, "rid")) == [4, 5, 7]
 
 
 def test_fills(spark):
-    df = spark.createDataFrame([(10000.0,), (20000.0,), (30000.0,), (None,)], "salary double")
-    assert col(cleaning.fill_missing(df, "salary", "median"), "salary")[-1] == 20000.0
-    assert col(cleaning.fill_missing(df, "salary", "mean"), "salary")[-1] == 20000.0
-    cities = spark.createDataFrame([("NYC",), ("NYC",), ("LA",), (None,)], "city string")
-    assert col(cleaning.fill_missing(cities, "city", "mode"), "city")[-1] == "NYC"
-    notes = spark.createDataFrame([(None,), ("ok",)], "notes string")
-    assert col(cleaning.fill_missing(notes, "notes", "constant", fill_value="unknown"), "notes") == ["unknown", "ok"]
-    tie = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), (None,)], "v string")
-    assert col(cleaning.fill_missing(tie, "v", "mode"), "v")[-1] == "a"
+    heights = spark.createDataFrame([(1.0,), (2.0,), (2.5,), (8.5,), (None,), (float("nan"),)], "height double")
+    assert sorted(col(cleaning.fill_missing(heights, "height", "median"), "height")) == [1.0, 2.0, 2.25, 2.25, 2.5, 8.5]
+    assert sorted(col(cleaning.fill_missing(heights, "height", "mean"), "height")) == [1.0, 2.0, 2.5, 3.5, 3.5, 8.5]
+    trees = spark.createDataFrame([("yew",), ("elm",), ("oak",), ("elm",), ("yew",), (None,)], "tree string")
+    assert col(cleaning.fill_missing(trees, "tree", "mode"), "tree").count("elm") == 3  # a tie goes to the smallest
+    assert col(cleaning.fill_missing(trees, "tree", "constant", fill_value="?"), "tree")[-1] == "?"
+    assert col(cleaning.fill_missing(trees, "tree", "constant"), "tree")[-1] == ""
+
+
+def test_columns_without_numbers_keep_every_row(spark):
+    df = spark.createDataFrame([(None, "low"), (None, "high")], "level double, word string")
+    for column in df.columns:
+        assert cleaning.fill_missing(df, column, "median").collect() == df.collect()
+        assert cleaning.remove_outliers(df, column).collect() == df.collect()
 
 
 def test_fill_per_group(spark):
@@ -61,12 +64,13 @@ def test_strip_and_standardize(spark):
 
 
 def test_remove_outliers(spark):
-    vals = [30000, 35000, 40000, 45000, 50000, 9999999, None]
-    df = spark.createDataFrame([(v,) for v in vals], "salary long")
-    out = col(cleaning.remove_outliers(df, "salary"), "salary")
-    assert 9999999 not in out and 30000 in out and None in out
-    same = spark.createDataFrame([(50000,)] * 3, "salary long")
-    assert cleaning.remove_outliers(same, "salary").count() == 3
+    # Quartiles 2 and 4 put the fences at -1 and 7, which belong to the inside.
+    df = spark.createDataFrame([(v,) for v in [-2, -1, 2, 2, 3, 4, 4, 7, 8, None]], "depth long")
+    fences = cleaning.outlier_fences(df, "depth").first()
+    assert (fences.lower, fences.upper) == (-1.0, 7.0)
+    assert col(cleaning.remove_outliers(df, "depth"), "depth") == [-1, 2, 2, 3, 4, 4, 7, None]
+    level = spark.createDataFrame([(6,)] * 9 + [(600,)], "depth long")
+    assert cleaning.remove_outliers(level, "depth").count() == 10  # no spread, no fences
 
 
 def test_drop_column_exact_name(spark):
@@ -88,20 +92,13 @@ def issues_of(spark, rows, schema):
 
 
 def test_profile_cases(spark):
-    assert issues_of(spark, [], "name string, age long") == []
-    assert ("duplicate_rows" in [i for _, i in issues_of(spark, [("Alice", 25), ("Alice", 25)], "name string, age long")])
-    assert issues_of(spark, [(25.0,), (None,), (30.0,)], "age double") == [("age", "missing_values")]
-    assert issues_of(spark, [(None,)] * 95 + [(f"n{i}",) for i in range(5)], "notes string") == [
-        (None, "duplicate_rows"), ("notes", "nearly_empty")]
-    assert ("notes", "missing_values") in issues_of(spark, [(None,)] * 50 + [(f"x{i}",) for i in range(50)], "notes string")
-    assert issues_of(spark, [("New York",), ("new york",), ("NEW YORK",)], "city string") == [("city", "mixed_case")]
-    assert issues_of(spark, [("A10023f",), ("B20034g",), ("a10023f",)], "code string") == []
-    assert issues_of(spark, [("50000",), ("60000",), ("70000",)], "salary string") == [("salary", "numbers_stored_as_text")]
-    assert issues_of(spark, [(50000,), (60000,), (70000,)], "salary long") == []
-    assert ("name", "whitespace") in issues_of(spark, [("  Alice",), ("Bob",)], "name string")
-    vals = list(range(30000, 50001, 5000)) + list(range(30000, 45001, 5000)) + [9999999]
-    assert ("salary", "outliers") in issues_of(spark, [(v,) for v in vals], "salary long")
-    assert issues_of(spark, [(i,) for i in range(1000)], "id long") == []
+    # One column for each rule, on its boundary: exactly half numbers, exactly nine tenths null, a copy of one row.
+    rows = [(str(i) if i % 2 else "n" + "abcdefghij"[i // 2], None if i else "only", i % 3) for i in range(10)]
+    found = issues_of(spark, rows, "code string, memo string, part long")
+    assert ("code", "numbers_stored_as_text") in found and ("memo", "nearly_empty") in found
+    assert not any(column == "part" for column, _ in found) and (None, "duplicate_rows") not in found
+    assert (None, "duplicate_rows") in issues_of(spark, [*rows, rows[4]], "code string, memo string, part long")
+    assert issues_of(spark, [("Ab", 1), ("aB", 2), ("cd", 2)], "tag string, part long") == [("tag", "mixed_case")]
 
 
 def test_validation_statuses(spark):

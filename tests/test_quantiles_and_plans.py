@@ -9,6 +9,7 @@ import duckdb
 import pandas as pd
 
 from scrubjay.jobs import profiling
+from scrubjay.operators.ordered import in_slices
 from scrubjay.operators.quantiles import approx_quantiles, exact_quantiles
 
 
@@ -38,9 +39,15 @@ def test_profile_plan_is_jvm_only(spark, data_root):
     df = profiling.profile_datasets(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    ranged = exact_quantiles(spark.range(100).selectExpr("id % 3 AS g", "CAST(id AS DOUBLE) AS v"), "v", [0.5], by=["g"])
-    text = ranged._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in text.lower()
+
+
+def test_one_group_is_spread_over_slices(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        slices = in_slices(spark.range(4000).selectExpr("0 AS g", "id AS v"), ["g", "v"]).groupBy("__p").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(slices) == 8 and max(r["count"] for r in slices) < 1500
 
 
 def test_profile_shuffles_do_not_grow_with_width(spark):
