@@ -20,7 +20,9 @@ from scrubjay.llm.frames import number_in_group, pick
 CAPACITY = 4096
 END_ID = 1
 #: Words whose ids a worker remembers; beyond it, it starts anew.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
+#: Longer words seldom come again and are forgotten with their texts.
+REMEMBERED_LENGTH = 11
 #: Texts that are split into words at a time.
 TEXTS = 200
 #: A run of Latin letters, then a run of ASCII punctuation without the apostrophe: one pre-token each.
@@ -44,13 +46,18 @@ class WordEncoder:
         self.last[[id for token, id in vocabulary.items() if token.endswith("</w>")]] = True
         self.known = {"": b""}
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers; none for null."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {"": b""}
         split = [(t or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        self._learn(set().union(*split) - self.known.keys())
-        return (b"".join(map(self.known.__getitem__, words)) for words in split)
+        new = set().union(*split) - self.known.keys()
+        self._learn(new)
+        encoded = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > REMEMBERED_LENGTH:
+                del self.known[word]
+        return encoded
 
     def _learn(self, words: set[str]) -> None:
         plain = {w: (m[1].lower(), m[2]) for w in words if (m := _PLAIN.fullmatch(w))}
