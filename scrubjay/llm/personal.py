@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubjay.llm.frames import pick, unpack, with_picked
@@ -154,23 +154,13 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, str,
     return found
 
 
-def _all_spans(text: Column, tagger: Tagger | None) -> Column:
-    """Struct of ``base`` and ``spans``, each listing kind:start:end, comma-joined."""
-
-    @F.pandas_udf("base string, spans string")
-    def found(texts: pd.Series) -> pd.DataFrame:
-        bodies = [t for t in texts if t is not None]
-        base = [pattern_spans(t) for t in bodies]
-        more = tagged_spans(bodies, tagger) if tagger else [[] for _ in bodies]
-        out = []
-        for known, added in zip(base, more):
-            free = [a for a in added if not any(a[0] < k[2] and k[0] < a[2] for k in known)]
-            both = sorted(known + free, key=lambda s: (s[0], KINDS.index(s[1])))
-            out.append([",".join(f"{kind}:{start}:{end}" for start, kind, end in spans) for spans in (known, both)])
-        rows = iter(out)
-        return pd.DataFrame([["", ""] if t is None else next(rows) for t in texts], columns=["base", "spans"])
-
-    return found(F.when(text.rlike(SIGNS), text))
+def _search(texts: pd.Series, tagger: Tagger | None) -> Iterator[tuple[list, list]]:
+    """Spans of the patterns, and those and the tagger's, of each text; none for null."""
+    bodies = [t or "" for t in texts]
+    more = tagged_spans(bodies, tagger) if tagger else [[] for _ in bodies]
+    for known, added in zip(map(pattern_spans, bodies), more):
+        free = [a for a in added if not any(a[0] < k[2] and k[0] < a[2] for k in known)]
+        yield known, sorted(known + free, key=lambda s: (s[0], KINDS.index(s[1])))
 
 
 def find_personal(docs: DataFrame, tagger: Tagger | None, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -179,25 +169,34 @@ def find_personal(docs: DataFrame, tagger: Tagger | None, id: str = "doc_id", te
     Spans are written ``kind:start:end`` in characters, end exclusive, by
     start and then kind, joined by commas. A null or empty text has none.
     """
-    rows = pick(docs, id=id, text=text).withColumn("found", _all_spans(F.col("text"), tagger))
+
+    @F.pandas_udf("base string, spans string")
+    def found(texts: pd.Series) -> pd.DataFrame:
+        listed = [[",".join(f"{kind}:{start}:{end}" for start, kind, end in spans) for spans in both] for both in _search(texts, tagger)]
+        return pd.DataFrame(listed, columns=["base", "spans"])
+
+    # Texts without any sign of personal data are not sent to Python.
+    signed = F.when(F.col("text").rlike(SIGNS), F.col("text"))
+    rows = pick(docs, id=id, text=text).withColumn("found", found(signed))
     return rows.select(F.col("id").alias(id), "found.base", "found.spans")
 
 
+def _masked(text: str, spans: list[tuple[int, str, int]]) -> str:
+    parts, at = [], 0
+    for start, kind, end in spans:
+        if start >= at:
+            parts += [text[at:start], f"<{kind}>"]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def mask_personal(docs: DataFrame, tagger: Tagger | None, text: str = "text") -> DataFrame:
     """``docs`` with each span replaced by its kind in angle brackets; all else stays."""
 
     @F.pandas_udf("string")
-    def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        out = []
-        for body, listed in zip(texts, spans):
-            parts, at = [], 0
-            for kind, start, end in (s.split(":") for s in (listed or "").split(",") if s):
-                if int(start) >= at:
-                    parts += [body[at:int(start)], f"<{kind}>"]
-                at = max(at, int(end))
-            out.append(None if body is None else "".join([*parts, body[at:]]))
-        return pd.Series(out, dtype=object)
-
-    rows = with_picked(docs, text=text).withColumn("found", _all_spans(F.col("text"), tagger))
-    rows = rows.withColumn("text", F.when(F.col("found.spans") == "", F.col("text")).otherwise(masked("text", "found.spans")))
+    def changed(texts: pd.Series) -> pd.Series:
+        return pd.Series([_masked(t, spans) if spans else None for t, (_, spans) in zip(texts, _search(texts, tagger))], dtype=object)
+
+    signed = F.when(F.col("text").rlike(SIGNS), F.col("text"))
+    rows = with_picked(docs, text=text).withColumn("text", F.coalesce(changed(signed), F.col("text")))
     return unpack(rows, docs.columns, **{text: F.col("text")})
