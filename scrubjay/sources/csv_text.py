@@ -54,6 +54,10 @@ def csv_records(uploads: DataFrame) -> DataFrame:
                     nos.append(row_no)
                     fields.append(rec)
                     row_no += 1
+                if not row_no:  # an empty file has a header without names
+                    ids.append(upload_id)
+                    nos.append(0)
+                    fields.append([])
             yield _pd.DataFrame({"upload_id": _pd.Series(ids, dtype="int64"),
                                  "row_no": _pd.Series(nos, dtype="int64"),
                                  "fields": _pd.Series(fields, dtype="object")})
@@ -64,24 +68,33 @@ def csv_records(uploads: DataFrame) -> DataFrame:
 def header_names(records: DataFrame) -> DataFrame:
     """(upload_id, column_no, written, column_name) with the loader's renaming.
 
-    An empty name becomes ``Unnamed: i`` (0-based position); a name equal to
-    an earlier one gets ``.1``, ``.2``, ... in order.  Windows here range over
-    one file's header cells only.
+    An empty name becomes ``Unnamed: i`` (0-based position). Of equal names the
+    first one stays, written ones before filled-in ones; each other gets the
+    lowest of ``.1``, ``.2``, ... that no other name has (a, a, a.1 gives
+    a, a.2, a.1). Windows here range over one file's header cells only.
     """
     head = records.where(F.col("row_no") == 0).select("upload_id", F.posexplode("fields").alias("i", "written"))
     base = F.when(F.col("written") == "", F.concat(F.lit("Unnamed: "), F.col("i").cast("string"))).otherwise(F.col("written"))
     head = head.withColumn("__base", base)
-    rep = F.row_number().over(Window.partitionBy("upload_id", "__base").orderBy("i")) - 1
-    head = head.withColumn("__rep", rep)
-    name = F.when(F.col("__rep") > 0, F.concat(F.col("__base"), F.lit("."), F.col("__rep").cast("string"))).otherwise(F.col("__base"))
+    order = Window.partitionBy("upload_id", "__base").orderBy(F.col("written") == "", "i")
+    head = head.withColumn("__rep", F.row_number().over(order) - 1)
+    numbered = r"(?s)^(.*)\.([1-9][0-9]{0,8})\z"
+    taken = head.where(F.col("__base").rlike(numbered)).groupBy(
+        "upload_id", F.regexp_extract("__base", numbered, 1).alias("__base")
+    ).agg(F.collect_set(F.regexp_extract("__base", numbered, 2).cast("int")).alias("__taken"))
+    head = head.join(taken, ["upload_id", "__base"], "left")
+    used = F.coalesce("__taken", F.array().cast("array<int>"))
+    free = F.filter(F.sequence(F.lit(1), F.col("__rep") + F.size(used) + 1), lambda k: ~F.array_contains(used, k))
+    number = F.get(free, F.col("__rep") - 1).cast("string")
+    name = F.when(F.col("__rep") > 0, F.concat(F.col("__base"), F.lit("."), number)).otherwise(F.col("__base"))
     return head.select("upload_id", (F.col("i") + 1).cast("int").alias("column_no"), "written", name.alias("column_name"))
 
 
 def shape_report(records: DataFrame, names: DataFrame) -> DataFrame:
     """Per upload: column_count, renamed, data_lines, short_lines, long_lines, status."""
-    hdr = names.groupBy("upload_id").agg(
-        F.count(F.lit(1)).cast("int").alias("column_count"),
-        F.count_if(F.col("written") != F.col("column_name")).cast("int").alias("renamed"))
+    renamed = names.groupBy("upload_id").agg(F.count_if(F.col("written") != F.col("column_name")).cast("int").alias("renamed"))
+    hdr = records.where(F.col("row_no") == 0).select("upload_id", F.size("fields").alias("column_count"))
+    hdr = hdr.join(renamed, "upload_id", "left").fillna(0, ["renamed"])
     data = records.where(F.col("row_no") > 0).join(hdr.select("upload_id", "column_count"), "upload_id")
     n = F.size("fields")
     lines = data.groupBy("upload_id").agg(

@@ -38,11 +38,23 @@ def test_odd_csv_bodies(spark):
     bodies = ["a\n" + "y" * 200_000 + "\n", "", 'b\n""\n7\n', 'n\n"12\n"\n']
     records = csv_records(spark.createDataFrame(list(enumerate(bodies)), "upload_id long, body string")).persist()
     names = header_names(records)
-    cells = csv_cells(records, names, shape_report(records, names))
+    report = shape_report(records, names)
+    assert {r.upload_id: (r.column_count, r.data_lines, r.status) for r in report.collect()} == {
+        0: (1, 1, "loaded"), 1: (0, 0, "loaded"), 2: (1, 2, "loaded"), 3: (1, 1, "loaded")}
+    cells = csv_cells(records, names, report)
     assert {(r.upload_id, len(r.value or "")) for r in cells.collect()} == {(0, 200_000), (2, 0), (2, 1), (3, 3)}
     assert {r.upload_id: r.inferred_type for r in column_types(cells).collect()} == {0: "text", 2: "integer", 3: "text"}
 
 
+def test_repeated_csv_names_differ_from_all_others(spark):
+    headers = ["a,a,a.1", "a,a.1,a,a,a.3", ",Unnamed: 0,Unnamed: 0"]
+    records = csv_records(spark.createDataFrame(list(enumerate(headers)), "upload_id long, body string"))
+    found = [[], [], []]
+    for row in header_names(records).orderBy("upload_id", "column_no").collect():
+        found[row.upload_id].append(row.column_name)
+    assert found == [["a", "a.2", "a.1"], ["a", "a.1", "a.2", "a.4", "a.3"], ["Unnamed: 0.2", "Unnamed: 0", "Unnamed: 0.1"]]
+
+
 def test_late_lines_are_profiled(spark, tmp_path):
     schema = ("dataset_id long, line_id long, loaded_at timestamp_ntz, employee_id long, name string, department string, "
               "salary string, hire_date string")
