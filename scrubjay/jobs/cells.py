@@ -72,42 +72,42 @@ def drop_notes_column(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_constant_department(spark: SparkSession, folder: str) -> DataFrame:
     """Missing staff departments replaced by the text ``unknown``."""
-    df = lines(spark, folder, STAFF).select("line_id", "department")
+    df = lines(spark, folder, STAFF, ["department"])
     out = cleaning.fill_missing(df, "department", "constant", fill_value="unknown")
     return out.select("line_id", F.col("department").alias("department_filled"))
 
 
 def drop_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per staff dataset, the first line (lowest line_id) of each set of equal lines."""
-    df = lines(spark, folder, STAFF).select("dataset_id", "line_id", *STAFF.columns)
+    df = lines(spark, folder, STAFF, STAFF.columns)
     kept = cleaning.drop_duplicates(df, list(STAFF.columns), by=["dataset_id"], order="line_id")
     return kept.select("dataset_id", "line_id")
 
 
 def fill_mean_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Missing or NaN customer ratings filled with their dataset's mean rating."""
-    df = lines(spark, folder, CUSTOMER).select("dataset_id", "line_id", "rating")
+    df = lines(spark, folder, CUSTOMER, ["rating"])
     out = cleaning.fill_missing(with_nan_as_null(df, CUSTOMER), "rating", "mean", by=["dataset_id"])
     return out.select("dataset_id", "line_id", F.col("rating").alias("rating_filled"))
 
 
 def fill_median_purchase(spark: SparkSession, folder: str) -> DataFrame:
     """Missing purchase amounts filled with their dataset's exact median."""
-    df = lines(spark, folder, CUSTOMER).select("dataset_id", "line_id", "purchase_amount")
+    df = lines(spark, folder, CUSTOMER, ["purchase_amount"])
     out = cleaning.fill_missing(df, "purchase_amount", "median", by=["dataset_id"])
     return out.select("dataset_id", "line_id", F.col("purchase_amount").cast("double").alias("amount_filled"))
 
 
 def fill_mode_department(spark: SparkSession, folder: str) -> DataFrame:
     """Missing staff departments filled with their dataset's most frequent one."""
-    df = lines(spark, folder, STAFF).select("dataset_id", "line_id", "department")
+    df = lines(spark, folder, STAFF, ["department"])
     out = cleaning.fill_missing(df, "department", "mode", by=["dataset_id"])
     return out.select("dataset_id", "line_id", F.col("department").alias("department_filled"))
 
 
 def remove_purchase_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Customer lines inside their dataset's 1.5-IQR purchase-amount fences."""
-    df = lines(spark, folder, CUSTOMER).select("dataset_id", "line_id", "purchase_amount")
+    df = lines(spark, folder, CUSTOMER, ["purchase_amount"])
     return cleaning.remove_outliers(df, "purchase_amount", by=["dataset_id"]).select("dataset_id", "line_id")
 
 

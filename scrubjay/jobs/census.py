@@ -77,7 +77,7 @@ def department_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Department spellings grouped by canonical form, with the most common spelling."""
     dept = None
     for spec in (STAFF, CUSTOMER):
-        part = lines(spark, folder, spec).select("department")
+        part = lines(spark, folder, spec, ["department"]).select("department")
         dept = part if dept is None else dept.unionByName(part)
     dept = dept.where(F.col("department").isNotNull()).withColumn("canonical", _canon("department"))
     dept = dept.where(F.col("canonical") != "")
@@ -89,7 +89,7 @@ def department_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def salary_quartiles_by_department(spark: SparkSession, folder: str) -> DataFrame:
     """Exact salary quartiles and 1.5-IQR fences per normalised department."""
-    df = lines(spark, folder, STAFF).select(_canon("department").alias("department"), parse_numeric("salary").alias("v"))
+    df = lines(spark, folder, STAFF, ["department", "salary"]).select(_canon("department").alias("department"), parse_numeric("salary").alias("v"))
     df = df.where(F.col("department").isNotNull() & F.col("v").isNotNull())
     q = exact_quantiles(df, "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], by=["department"])
     iqr = F.col("q3") - F.col("q1")
@@ -169,7 +169,7 @@ def repeated_file_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalise_status_values(spark: SparkSession, folder: str) -> DataFrame:
     """Customer status after strip and lowercase, with lines and raw spellings."""
-    df = lines(spark, folder, CUSTOMER).select("dataset_id", "status", _canon("status").alias("clean"))
+    df = lines(spark, folder, CUSTOMER, ["status"]).select("dataset_id", "status", _canon("status").alias("clean"))
     df = df.where(F.col("clean").isNotNull())
     return df.groupBy("dataset_id", F.col("clean").alias("status")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct(F.col("status")).alias("spellings"))
@@ -177,7 +177,7 @@ def normalise_status_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def coerce_and_fill_salary(spark: SparkSession, folder: str) -> DataFrame:
     """Staff salary coerced to numbers, gaps filled with the dataset's exact median."""
-    df = lines(spark, folder, STAFF).select("dataset_id", "line_id", "salary")
+    df = lines(spark, folder, STAFF, ["salary"])
     df = cleaning.coerce_type(df, "salary", "numeric")
     out = cleaning.fill_missing(df, "salary", "median", by=BY)
     return out.select("dataset_id", "line_id", F.col("salary").cast("double").alias("salary_filled"))
@@ -185,7 +185,7 @@ def coerce_and_fill_salary(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalise_then_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """Strip names and departments, lowercase departments, then drop duplicates."""
-    df = lines(spark, folder, STAFF).select("dataset_id", "line_id", *STAFF.columns)
+    df = lines(spark, folder, STAFF, STAFF.columns)
     for tool, col, params in (("strip_whitespace", "name", {}), ("strip_whitespace", "department", {}),
                               ("standardize_text", "department", {"mode": "lower"})):
         df = cleaning.apply_tool(df, tool, col, **params)
@@ -195,7 +195,7 @@ def normalise_then_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 
 def sequential_outlier_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase-amount outliers removed, then rating outliers of the survivors."""
-    df = with_nan_as_null(lines(spark, folder, CUSTOMER).select("dataset_id", "line_id", "purchase_amount", "rating"), CUSTOMER)
+    df = with_nan_as_null(lines(spark, folder, CUSTOMER, ["purchase_amount", "rating"]), CUSTOMER)
     step1 = cleaning.remove_outliers(df, "purchase_amount", by=BY)
     step2 = cleaning.remove_outliers(step1, "rating", by=BY)
     return step2.select("dataset_id", "line_id")

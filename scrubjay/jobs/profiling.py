@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrubjay.functions.expressions import is_number, is_padded
 from scrubjay.operators.quantiles import approx_quantiles
 from scrubjay.plans.profile import TableProfile
 from scrubjay.plans.recommend import recommend_steps
@@ -13,11 +16,23 @@ from scrubjay.sources.tables import CUSTOMER, STAFF, TableSpec, lines, read_tabl
 ISSUE_COLUMNS = ["dataset_id", "seq", "column_name", "issue", "affected", "lower", "upper"]
 
 
-def dataset_profile(spark: SparkSession, folder: str, spec: TableSpec) -> TableProfile:
-    """The shared profile of every dataset of one kind (NaN counts as null)."""
-    df = with_nan_as_null(lines(spark, folder, spec), spec)
-    kinds = {c: ("numeric" if c in spec.numeric else "text") for c in spec.columns}
-    return TableProfile(df, list(spec.columns), by=["dataset_id"], order="line_id", kinds=kinds)
+def dataset_profile(spark: SparkSession, folder: str, spec: TableSpec, columns: Sequence[str] | None = None) -> TableProfile:
+    """The shared profile of every dataset of one kind (NaN counts as null), of all or some columns."""
+    columns = list(columns or spec.columns)
+    df = with_nan_as_null(lines(spark, folder, spec, columns), spec)
+    kinds = {c: ("numeric" if c in spec.numeric else "text") for c in columns}
+    return TableProfile(df, columns, by=["dataset_id"], order="line_id", kinds=kinds)
+
+
+def cell_counts(spark: SparkSession, folder: str, spec: TableSpec, columns: Sequence[str],
+                test: Callable[[str], Column]) -> DataFrame:
+    """(dataset_id, column_name, row_count, hits): cells that pass a test, in one aggregate."""
+    df = with_nan_as_null(lines(spark, folder, spec, columns), spec)
+    # Values are counted too, for rules that compare with the cells that hold one.
+    counts = df.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("row_count"), *[
+        F.struct(F.lit(c).alias("column_name"), F.count(c).alias("filled"), F.count_if(test(c)).alias("hits")).alias(c)
+        for c in columns])
+    return counts.select("dataset_id", "row_count", F.inline(F.array(*columns)))
 
 
 def profile_datasets(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,58 +75,57 @@ def detect_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_missing_values(spark: SparkSession, folder: str) -> DataFrame:
     """Staff columns with some, but under 90 percent, nulls."""
-    st = dataset_profile(spark, folder, STAFF).column_stats
-    pct = F.col("nulls") / F.col("row_count") * 100
-    return st.where((F.col("nulls") > 0) & (pct < 90)).select(
-        "dataset_id", "column_name", F.col("nulls").alias("missing"), pct.alias("pct"))
+    st = cell_counts(spark, folder, STAFF, STAFF.columns, lambda c: F.col(c).isNull())
+    pct = F.col("hits") / F.col("row_count") * 100
+    return st.where((F.col("hits") > 0) & (pct < 90)).select(
+        "dataset_id", "column_name", F.col("hits").alias("missing"), pct.alias("pct"))
 
 
 def detect_nearly_empty(spark: SparkSession, folder: str) -> DataFrame:
     """Customer columns 90 percent or more null (NaN included)."""
-    st = dataset_profile(spark, folder, CUSTOMER).column_stats
-    pct = F.col("nulls") / F.col("row_count") * 100
-    return st.where(pct >= 90).select("dataset_id", "column_name", F.col("nulls").alias("missing"), pct.alias("pct"))
+    st = cell_counts(spark, folder, CUSTOMER, CUSTOMER.columns, lambda c: F.col(c).isNull())
+    pct = F.col("hits") / F.col("row_count") * 100
+    return st.where(pct >= 90).select("dataset_id", "column_name", F.col("hits").alias("missing"), pct.alias("pct"))
 
 
 def detect_numbers_as_text(spark: SparkSession, folder: str) -> DataFrame:
     """Staff text columns where at least half of the non-nulls are numbers."""
-    st = dataset_profile(spark, folder, STAFF).column_stats.where(F.col("kind") == "text")
-    nonnull = F.col("row_count") - F.col("nulls")
-    return st.where((F.col("numeric") > 0) & (F.col("numeric") * 2 >= nonnull)).select(
-        "dataset_id", "column_name", "numeric", (nonnull - F.col("numeric")).alias("unparsed"))
+    st = cell_counts(spark, folder, STAFF, STAFF.text, is_number)
+    return st.where((F.col("hits") > 0) & (F.col("hits") * 2 >= F.col("filled"))).select(
+        "dataset_id", "column_name", F.col("hits").alias("numeric"), (F.col("filled") - F.col("hits")).alias("unparsed"))
 
 
 def detect_whitespace(spark: SparkSession, folder: str) -> DataFrame:
     """Padded or double-spaced text values per dataset and column, both kinds."""
     out = None
     for spec in (STAFF, CUSTOMER):
-        st = dataset_profile(spark, folder, spec).column_stats.where((F.col("kind") == "text") & (F.col("padded") > 0))
-        part = st.select("dataset_id", "column_name", F.col("padded").alias("affected"))
+        st = cell_counts(spark, folder, spec, spec.text, is_padded).where(F.col("hits") > 0)
+        part = st.select("dataset_id", "column_name", F.col("hits").alias("affected"))
         out = part if out is None else out.unionByName(part)
     return out
 
 
 def detect_mixed_case(spark: SparkSession, folder: str) -> DataFrame:
     """Customer text columns with case-only variants and no digits."""
-    st = dataset_profile(spark, folder, CUSTOMER).column_stats.where(F.col("kind") == "text")
+    st = dataset_profile(spark, folder, CUSTOMER, CUSTOMER.text).column_stats
     return st.where(~F.col("has_digit") & (F.col("distinct_lower") < F.col("distinct_values"))).select(
         "dataset_id", "column_name", "distinct_values", "distinct_lower")
 
 
 def detect_id_like(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric customer columns whose distinct ratio is above 0.9."""
-    return dataset_profile(spark, folder, CUSTOMER).id_like.select("dataset_id", "column_name", "ratio", "id_like")
+    return dataset_profile(spark, folder, CUSTOMER, CUSTOMER.numeric).id_like.select("dataset_id", "column_name", "ratio", "id_like")
 
 
 def detect_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Values outside the 1.5-IQR fences per numeric, non-identifier column."""
-    o = dataset_profile(spark, folder, CUSTOMER).outliers
+    o = dataset_profile(spark, folder, CUSTOMER, CUSTOMER.numeric).outliers
     return o.where(F.col("affected") > 0).select("dataset_id", "column_name", "affected", "lower", "upper")
 
 
 def detect_date_like(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each staff text column's first ten values read as dates."""
-    return dataset_profile(spark, folder, STAFF).date_like().select("dataset_id", "column_name", "date_like")
+    return dataset_profile(spark, folder, STAFF, STAFF.text).date_like().select("dataset_id", "column_name", "date_like")
 
 
 def issue_counts_by_kind(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,7 +169,7 @@ def dataset_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_purchase_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase-amount quartiles per customer dataset from a bounded sketch."""
-    df = lines(spark, folder, CUSTOMER).select("dataset_id", "purchase_amount")
+    df = lines(spark, folder, CUSTOMER, ["purchase_amount"])
     return approx_quantiles(df, "purchase_amount", [0.25, 0.5, 0.75], ["q25", "q50", "q75"], by=["dataset_id"], accuracy=1000)
 
 

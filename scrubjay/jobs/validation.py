@@ -14,14 +14,14 @@ BY = ["dataset_id"]
 
 
 def _raw_and_deduplicated(spark: SparkSession, folder: str):
-    raw = lines(spark, folder, STAFF).select("dataset_id", "line_id", *STAFF.columns)
+    raw = lines(spark, folder, STAFF, STAFF.columns)
     clean = cleaning.drop_duplicates(raw, list(STAFF.columns), by=BY, order="line_id")
     return raw, clean
 
 
 def check_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw staff dataset: fail when any duplicate line remains."""
-    s = surplus_rows(lines(spark, folder, STAFF), STAFF.columns, BY)
+    s = surplus_rows(lines(spark, folder, STAFF, STAFF.columns), STAFF.columns, BY)
     return s.select("dataset_id", F.when(F.col("surplus") > 0, "fail").otherwise("pass").alias("status"), "surplus")
 
 
@@ -34,7 +34,7 @@ def check_missing(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_row_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Row loss per customer dataset after removing purchase-amount outliers."""
-    raw = lines(spark, folder, CUSTOMER).select("dataset_id", "line_id", "purchase_amount")
+    raw = lines(spark, folder, CUSTOMER, ["purchase_amount"])
     kept = cleaning.remove_outliers(raw, "purchase_amount", by=BY)
     r = raw.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("raw_rows"))
     k = kept.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("clean_rows"))

@@ -226,6 +226,8 @@ def drop_duplicates(df: DataFrame, columns: Sequence[str] | None = None, by: Seq
     if order is None:
         return df.dropDuplicates([*by, *cols])
     others = [c for c in df.columns if c not in cols and c not in by and c != order]
+    if not others:
+        return df.groupBy(*[ref(c) for c in [*by, *cols]]).agg(F.min(ref(order)).alias(order)).select(*[ref(c) for c in df.columns])
     first = F.min(F.struct(ref(order).alias(order), *[ref(c).alias(c) for c in others])).alias("__first")
     kept = df.groupBy(*[ref(c) for c in [*by, *cols]]).agg(first)
     return kept.select(*[ref(c) for c in [*by, *cols]], "__first.*").select(*[ref(c) for c in df.columns])

@@ -1,56 +1,55 @@
 """CSV files on storage: read into a typed DataFrame, write back out.
 
-``read_csv`` reads each file whole (one task per file, as any CSV reader that
-honours quoted line breaks must), then applies the same record, naming,
-missing-token and type rules as the upload cells and pivots the cells into
-columns.  ``write_csv`` writes with Spark's CSV writer set up so that text is
-written unchanged: no trimming, quotes doubled inside quoted fields, nulls as
-empty fields, a header line.
+``read_csv`` lets Spark's CSV reader parse the files as text columns (one task
+per file, streaming through it, as line breaks may stand inside quotes), then
+applies the missing-value tokens and one type per column over all files.
+``write_csv`` writes with Spark's CSV writer set up so that text is written
+unchanged: no trimming, quotes doubled inside quoted fields, nulls as empty
+fields, a header line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from scrubjay.sources.csv_text import column_types, csv_cells, csv_records, header_names, shape_report
+from scrubjay.functions.expressions import null_tokens
+from scrubjay.operators.common import ref
+from scrubjay.sources.csv_text import BOOLEAN_WORDS, text_type, type_counts
 
 SPARK_TYPES = {"integer": "bigint", "float": "double", "boolean": "boolean", "text": "string"}
+CORRUPT = "_corrupt_record"
+
+
+def _typed(value: Column, kind: str) -> Column:
+    if kind == "boolean":
+        return F.when(value.isNotNull(), value.isin([w for w in BOOLEAN_WORDS if w.lower() == "true"]))
+    return value.try_cast(SPARK_TYPES[kind])
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files sharing one header into a DataFrame with inferred types.
 
-    Adds ``_row_id`` (file order: file, then line) for order-dependent tools.
-    A file with a line longer than its header raises an error.
+    Adds ``_row_id`` (file, then line) for order-dependent tools.  Short lines
+    end in nulls.  A header that differs between files, repeats a name or leaves
+    one out raises an error, as does a line with more fields than the header.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").alias("body"))
-    files = files.withColumn("upload_id", F.xxhash64("file"))
-    records = csv_records(files.select("upload_id", "body")).persist()
-    names = header_names(records)
-    report = shape_report(records, names)
-    bad = report.where(F.col("status") == "rejected").limit(1).collect()
-    if bad:
-        raise ValueError(f"a CSV line has more fields than its header ({path})")
-    cells = csv_cells(records, names, report)
-    types = column_types(cells)
-    header = names.where(F.col("upload_id") == names.agg(F.min("upload_id")).first()[0]).orderBy("column_no").collect()
-    kinds = {r.column_no: r.inferred_type for r in types.groupBy("column_no").agg(
-        F.when(F.count_distinct("inferred_type") == 1, F.first("inferred_type")).otherwise("text").alias("inferred_type")).collect()}
-    # Files are few (one row each), so numbering them in one window is cheap.
-    ordered = files.select("upload_id", F.row_number().over(Window.orderBy("file")).alias("__file_no"))
-    wide = cells.groupBy("upload_id", "row_no").agg(
-        *[F.max(F.when(F.col("column_no") == h.column_no, F.col("value"))).alias(f"__c{h.column_no}") for h in header])
-    wide = wide.join(ordered, "upload_id")
-    out = [F.struct("__file_no", "row_no").alias("_row_id")]
-    for h in header:
-        raw = F.col(f"__c{h.column_no}")
-        kind = kinds.get(h.column_no, "float")
-        value = F.when(raw.isin("True", "TRUE", "true"), F.lit(True)).when(raw.isNotNull(), F.lit(False)) \
-            if kind == "boolean" else raw.try_cast(SPARK_TYPES[kind])
-        out.append(value.alias(h.column_name))
-    return wide.select(*out)
+    reader = spark.read.options(header=True, multiLine=True, quote='"', escape='"')
+    names = reader.csv(path).columns
+    schema = StructType()
+    for name in [*names, CORRUPT]:
+        schema = schema.add(name, StringType())
+    raw = reader.options(enforceSchema=False, columnNameOfCorruptRecord=CORRUPT).schema(schema).csv(path)
+    # Spark reports lines of any other length; separators outside quotes tell the long ones.
+    separators = F.length(F.regexp_replace(F.regexp_replace(CORRUPT, '"[^"]*+"', ""), "[^,]++", ""))
+    checked = F.when(separators >= len(names), F.raise_error(F.lit(f"a CSV line has more fields than its header ({path})")))
+    row_id = F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"))
+    cells = raw.select(row_id.alias("_row_id"), checked.cast("string").alias(CORRUPT), *[null_tokens(ref(c)).alias(c) for c in names])
+    counts = cells.agg(F.max(CORRUPT).alias("refused"), *[type_counts(ref(c)).alias(f"c{i}") for i, c in enumerate(names)])
+    # Reading "refused" too makes Spark check every line.
+    *kinds, _ = counts.select(*[text_type(F.col(f"c{i}")) for i in range(len(names))], "refused").first()
+    return cells.select("_row_id", *[_typed(ref(c), kind).alias(c) for c, kind in zip(names, kinds)])
 
 
 def write_csv(df: DataFrame, path: str, order: str | None = None) -> None:

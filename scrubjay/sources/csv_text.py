@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubjay.functions.expressions import MISSING_TOKENS
@@ -120,14 +120,23 @@ def csv_cells(records: DataFrame, names: DataFrame, report: DataFrame) -> DataFr
     return cells.select("upload_id", "row_no", "column_no", "column_name", value.alias("value"))
 
 
-def column_types(cells: DataFrame) -> DataFrame:
-    """(upload_id, column_no, column_name, inferred_type) over non-null cells."""
-    v = F.col("value")
-    agg = cells.groupBy("upload_id", "column_no", "column_name").agg(
+def type_counts(v: Column) -> Column:
+    """Aggregate: how many non-null texts there are, and how many fit each type."""
+    return F.struct(
         F.count(v).alias("n"),
         F.count_if(v.isin(BOOLEAN_WORDS)).alias("b"),
         F.count_if(v.rlike(INTEGER_PATTERN) & v.try_cast("long").isNotNull()).alias("i"),
         F.count_if(v.rlike(FLOAT_PATTERN)).alias("f"))
-    t = (F.when(F.col("n") == 0, "float").when(F.col("b") == F.col("n"), "boolean")
-         .when(F.col("i") == F.col("n"), "integer").when(F.col("f") == F.col("n"), "float").otherwise("text"))
-    return agg.select("upload_id", "column_no", "column_name", t.alias("inferred_type"))
+
+
+def text_type(counts: Column) -> Column:
+    """The type that every counted text fits, from ``type_counts``."""
+    n = counts["n"]
+    return (F.when(n == 0, "float").when(counts["b"] == n, "boolean")
+            .when(counts["i"] == n, "integer").when(counts["f"] == n, "float").otherwise("text"))
+
+
+def column_types(cells: DataFrame) -> DataFrame:
+    """(upload_id, column_no, column_name, inferred_type) over non-null cells."""
+    agg = cells.groupBy("upload_id", "column_no", "column_name").agg(type_counts(F.col("value")).alias("counts"))
+    return agg.select("upload_id", "column_no", "column_name", text_type(F.col("counts")).alias("inferred_type"))

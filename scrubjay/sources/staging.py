@@ -1,10 +1,8 @@
 """Staging tables: one row per line, tokens as null, merged idempotently.
 
 ``merge_lines`` appends only lines whose ``line_id`` the staging table does
-not hold yet.  The anti-join is keyed on (dataset_id, line_id) so dynamic
-partition pruning reads only the staged partitions of datasets present in
-the batch, and the append is one atomic Spark job: rerunning after a failure,
-or merging a batch twice, adds nothing.
+not hold yet, compared by (dataset_id, line_id), and the append is one atomic
+Spark job: rerunning after a failure, or merging a batch twice, adds nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from scrubjay.sources.tables import TableSpec, distinct_lines, with_missing_as_null
+from scrubjay.sources.tables import TableSpec, with_missing_as_null
 
 
 def staged_columns(spec: TableSpec) -> list[str]:
@@ -21,7 +19,7 @@ def staged_columns(spec: TableSpec) -> list[str]:
 
 def stage_lines(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Raw lines -> staging rows: each line_id once, tokens (and NaN) as null."""
-    return with_missing_as_null(distinct_lines(df.select(*staged_columns(spec)), spec.key), spec)
+    return with_missing_as_null(df.select(*staged_columns(spec)).distinct(), spec)
 
 
 def read_staged(spark: SparkSession, path: str, spec: TableSpec, schema: str) -> DataFrame | None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,14 +56,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def distinct_lines(df: DataFrame, key: str = "line_id") -> DataFrame:
-    """Drop redelivered copies: rows equal in ``key`` are identical copies."""
-    return df.dropDuplicates([key])
+def lines(spark: SparkSession, folder: str, spec: TableSpec, columns: Sequence[str] | None = None) -> DataFrame:
+    """The raw lines of every dataset of one kind, each line_id once.
 
-
-def lines(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """The raw lines of every dataset of one kind, each line_id once."""
-    return distinct_lines(read_table(spark, folder, spec.table), spec.key)
+    Redelivered lines are identical copies, so ``distinct`` drops them without a
+    sort.  With ``columns``, only dataset_id, line_id and these are read.
+    """
+    df = read_table(spark, folder, spec.table)
+    return (df if columns is None else df.select(spec.group, spec.key, *columns)).distinct()
 
 
 def with_missing_as_null(df: DataFrame, spec: TableSpec) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from scrubjay.sources.csv_files import read_csv, write_csv
 
 # A made-up file: padding, a quoted comma and line break, tokens, a short line.
@@ -28,3 +30,25 @@ def test_round_trip(spark):
     write_csv(src, os.path.join(folder, "out"))
     back = read_csv(spark, os.path.join(folder, "out"))
     assert sorted(tuple(r)[1:] for r in back.collect()) == sorted(tuple(r) for r in src.collect())
+
+
+def made(files):
+    folder = tempfile.mkdtemp(prefix="scrubjay-csv-")
+    for name, body in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(body)
+    return folder
+
+
+def test_types_hold_over_all_files(spark):
+    df = read_csv(spark, made({"a.csv": "x,y\n1,a\n", "b.csv": "x,y\n2.5,\n"}))
+    assert dict(df.dtypes)["x"] == "double"
+    assert sorted(r.x for r in df.collect()) == [1.0, 2.5]
+
+
+def test_differing_headers_and_long_lines_are_refused(spark):
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv(spark, made({"a.csv": "x,y\n1,a\n", "b.csv": "y,x\nb,2\n"})).collect()
+    with pytest.raises(Exception, match="more fields than its header"):
+        read_csv(spark, made({"a.csv": 'x,y\n1,"a,b"\n1,2,3\n'})).collect()
+    assert read_csv(spark, made({"a.csv": 'x,y,z\n1,"a,,,b"\n'})).first().y == "a,,,b"
