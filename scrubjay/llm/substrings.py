@@ -1,4 +1,4 @@
-"""Removing passages that repeat across documents, by sliding spans of sentences."""
+"""Removing passages that repeat across documents, by sliding spans of sentences and clauses."""
 
 from __future__ import annotations
 
@@ -14,49 +14,53 @@ from pyspark.sql import functions as F
 from scrubjay.llm.frames import pick, unpack, with_picked
 from scrubjay.session import materialize
 
-#: A span is the shortest run of this many sentences and words or more.
-SPAN_SENTENCES, SPAN_WORDS = 3, 20
-#: Longer sentences are cut behind words whose length is a multiple of ``CLAUSE_STEP``.
-SENTENCE_WORDS, CLAUSE_STEP = 12, 5
+#: A span is the shortest run of whole sentences and clauses with this many words or more.
+SPAN_WORDS = 20
+#: Sentences are cut behind the word with the least hash of every run of this many words.
+CLAUSE_WORDS = 6
 
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_SENTENCE_END = re.compile(r"[.!?](?!\S)|\n")
+_IS_SPACE = np.array([chr(i).isspace() for i in range(0x3002)])
 
 
-def sentences(text: str) -> list[tuple[int, int, int]]:
-    """Sentences of ``text``: start, end (both in characters) and number of words.
+def _clause_ends(text: str, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Where clauses end: for each, the number of words up to there.
 
-    A sentence ends behind a word ending in ``.``, ``!`` or ``?`` and before a
-    line break. Long ones are cut at words chosen by their length, so equal
-    passages are cut alike whatever surrounds them.
+    A clause ends behind a word ending in ``.``, ``!`` or ``?``, before a line
+    break and behind the word with the least hash of any ``CLAUSE_WORDS``
+    consecutive ones. So no clause is longer than that, and equal passages are
+    cut alike but for their first and last few words, whatever surrounds them.
     """
-    found, first = [], 0
-    words = [m.span() for m in _WORD.finditer(text)]
-    last = len(words) - 1
-    for i, (start, end) in enumerate(words):
-        if i == last or text[end - 1] in ".!?" or "\n" in text[end:words[i + 1][0]]:
-            cuts = [first, i + 1]
-            if i + 1 - first > SENTENCE_WORDS:
-                cuts[1:1] = [j + 1 for j in range(first, i) if (words[j][1] - words[j][0]) % CLAUSE_STEP == 0]
-            found += [(words[a][0], words[b - 1][1], b - a) for a, b in zip(cuts, cuts[1:])]
-            first = i + 1
-    return found
-
-
-def spans(text: str | None) -> Iterator[tuple[int, int, int, bool]]:
-    """Hash, start and end of every span of ``text``, and whether it came before in this text."""
-    found = sentences(text or "")
-    digests = b"".join(xxhash.xxh64_digest(" ".join(text[a:b].split()).lower()) for a, b, _ in found)
-    seen, stop, words = set(), 0, 0
-    for i, (start, _, count) in enumerate(found):
-        while stop < len(found) and (stop - i < SPAN_SENTENCES or words < SPAN_WORDS):
-            words += found[stop][2]
-            stop += 1
-        if stop - i < SPAN_SENTENCES or words < SPAN_WORDS:
-            return
-        key = xxhash.xxh64_intdigest(digests[8 * i:8 * stop])
-        yield key, start, found[stop - 1][1], key in seen
-        seen.add(key)
-        words -= count
+    cut = np.zeros(len(starts) + 1, bool)
+    runs = np.lib.stride_tricks.sliding_window_view(hashes, CLAUSE_WORDS)
+    cut[runs.argmin(axis=1) + np.arange(1, len(runs) + 1)] = True
+    cut[np.searchsorted(starts, [m.start() for m in _SENTENCE_END.finditer(text)], "right")] = True
+    cut[0], cut[-1] = False, True
+    return np.flatnonzero(cut)
+
+
+def spans(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of every span of ``text``, and whether it came before in this text.
+
+    A place that overlaps the span's first one does not count as a repeat of it.
+    """
+    words = (text or "").lower().split()
+    if len(words) < SPAN_WORDS:
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
+    space = _IS_SPACE[np.minimum(np.frombuffer(text.encode("utf-32-le"), np.uint32), len(_IS_SPACE) - 1)]
+    edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
+    starts, stops = edges[::2], edges[1::2]
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    ends = _clause_ends(text, starts, hashes)
+    first = np.concatenate([[0], ends[:-1]])
+    last = np.searchsorted(ends, first + SPAN_WORDS)
+    first = first[last < len(ends)]
+    last = ends[last[:len(first)]]
+    line, seen = memoryview(hashes).cast("B"), {}
+    places = list(zip(first.tolist(), last.tolist()))
+    keys = [xxhash.xxh64_intdigest(line[8 * a:8 * b]) for a, b in places]
+    again = [seen.setdefault(key, b) <= a for key, (a, b) in zip(keys, places)]
+    return np.array(keys, np.uint64), starts[first], stops[last - 1], np.array(again, bool)
 
 
 def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -68,9 +72,10 @@ def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(key, hash, *span) for key, hash, text in zip(batch["id"], batch["text_hash"], batch["text"]) for span in spans(text)]
-            table = pd.DataFrame(rows, columns=["id", "text_hash", "span", "start", "end", "again"])
-            yield table.assign(span=np.array(table["span"], np.uint64).view(np.int64))
+            found = [spans(text) for text in batch["text"]]
+            table = batch[["id", "text_hash"]].loc[batch.index.repeat([len(f[0]) for f in found])]
+            span, start, end, again = map(np.concatenate, zip(*found))
+            yield table.assign(span=span.view(np.int64), start=start, end=end, again=again)
 
     picked = pick(docs, id=id, text=text).select("id", F.xxhash64("text").alias("text_hash"), "text")
     kind = picked.schema["id"].dataType.simpleString()

@@ -136,6 +136,26 @@ def test_repeated_passages_go_from_later_documents_only(spark):
     assert middle in rows[2][1] and middle not in found[3] and found[3].startswith(prose(4, 30))
 
 
+def test_short_passages_are_found_in_any_surroundings(spark):
+    rows, passages = [], []
+    for i in range(0, 400, 2):
+        # One sentence each: words without full stops.
+        passages.append(prose(1000 + i, 51).replace(".", ""))
+        rows += [(i + k, f"{prose(2000 + i + k, 30 + i % 7)} {passages[-1]} {prose(3000 + i + k, 25)}") for k in (0, 1)]
+    found = {r.doc_id: r.text for r in substrings.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, passage in enumerate(passages):
+        middle = " ".join(passage.split()[11:40])
+        assert found[2 * i] == rows[2 * i][1] and middle not in found[2 * i + 1]
+        assert len(found[2 * i + 1].split()) <= len(rows[2 * i + 1][1].split()) - 20
+        assert found[2 * i + 1].startswith(prose(2001 + 2 * i, 30 + 2 * i % 7)) and found[2 * i + 1].endswith(prose(3001 + 2 * i, 25))
+
+
+def test_runs_of_one_word_keep_their_first_span(spark):
+    docs = spark.createDataFrame([(1, f"{prose(1, 30)} {'la ' * 500}")], "doc_id long, text string")
+    left = substrings.remove_repeats(docs).first().text
+    assert left.startswith(prose(1, 30)) and 20 <= left.split().count("la") <= 50
+
+
 def test_personal_data_patterns_and_tagger(spark):
     def line(seed: int) -> str:
         draw, word = random.Random(seed), prose(seed, 4).replace(".", "").split()
