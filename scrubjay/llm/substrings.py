@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,22 +68,29 @@ def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     """``id``, ``text_hash`` and ``repeats``: the merged character ranges of each text to remove.
 
     The document with the smallest id keeps a span, at its first place there;
-    every other place of it is a repeat. Documents without repeats are absent.
+    every other place of it is a repeat. A null id counts as the smallest, and
+    of different texts under one id the one with the least hash comes first.
+    Documents without repeats are absent.
     """
 
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [spans(text) for text in batch["text"]]
-            table = batch[["id", "text_hash"]].loc[batch.index.repeat([len(f[0]) for f in found])]
+            found = [spans(text) for text in batch["text"].to_pylist()]
+            keys = batch.select(["id", "text_hash", "row"]).take(pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found])))
             span, start, end, again = map(np.concatenate, zip(*found))
-            yield table.assign(span=span.view(np.int64), start=start, end=end, again=again)
+            places = [pa.array(v) for v in (span.view(np.int64), start.astype(np.int32), end.astype(np.int32), again)]
+            yield pa.RecordBatch.from_arrays([*keys.columns, *places], [*keys.schema.names, "span", "start", "end", "again"])
 
-    picked = pick(docs, id=id, text=text).select("id", F.xxhash64("text").alias("text_hash"), "text")
+    picked = pick(docs, id=id, text=text).select("id", F.xxhash64("text").alias("text_hash"), F.monotonically_increasing_id().alias("row"), "text")
     kind = picked.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, text_hash long, span long, start int, end int, again boolean"
-    found = materialize(picked.mapInPandas(hashed, schema), "spans")
-    owners = found.groupBy("span").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    later = found.join(owners, "span").where("not (id <=> first)").drop("first")
+    schema = f"id {kind}, text_hash long, row long, span long, start int, end int, again boolean"
+    found = materialize(picked.mapInArrow(hashed, schema), "spans")
+    # Most spans stand in one row only; the wider comparison of documents is left to the others.
+    shared = found.groupBy("span").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low < high").select("span")
+    shared = materialize(found.drop("row").join(shared, "span"), "shared-spans")
+    document = F.struct("id", "text_hash")
+    owners = shared.groupBy("span").agg(F.min(document).alias("owner"))
+    later = shared.join(owners, "span").where(document != F.col("owner")).drop("owner")
     repeats = later.where("not again").union(found.where("again").select(later.columns))
     ranges = repeats.groupBy("id", "text_hash").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
 

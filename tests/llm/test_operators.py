@@ -150,6 +150,16 @@ def test_short_passages_are_found_in_any_surroundings(spark):
         assert found[2 * i + 1].startswith(prose(2001 + 2 * i, 30 + 2 * i % 7)) and found[2 * i + 1].endswith(prose(3001 + 2 * i, 25))
 
 
+@pytest.mark.parametrize("ids", [(None, None), (None, 7), (7, 7)])
+def test_passages_repeat_across_null_and_equal_ids(spark, ids):
+    passage = prose(500, 70)
+    rows = [(i, f"{prose(k, 40)}. {passage} {prose(10 + k, 30)}") for k, i in enumerate(ids)]
+    left = [r.text for r in substrings.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    middle = " ".join(passage.split()[11:58])
+    assert sum(middle in text for text in left) == 1
+    assert sum(len(text.split()) for text in left) <= 2 * 70 + 70 + 22
+
+
 def test_runs_of_one_word_keep_their_first_span(spark):
     docs = spark.createDataFrame([(1, f"{prose(1, 30)} {'la ' * 500}")], "doc_id long, text string")
     left = substrings.remove_repeats(docs).first().text
