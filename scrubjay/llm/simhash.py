@@ -56,16 +56,13 @@ def fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
 
 
 def with_fingerprints(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """``id`` and ``fingerprint`` (the 64 bits as a signed long) of every row."""
+    """``id``, ``text_hash`` and ``fingerprint`` (the 64 bits as a signed long) of every row."""
 
-    def prints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            values = np.array([fingerprint(t, shingle) for t in batch["text"]], np.uint64)
-            yield pd.DataFrame({"id": batch["id"], "fingerprint": values.view(np.int64)})
+    @F.pandas_udf("long")
+    def prints(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))
 
-    picked = pick(docs, id=id, text=text)
-    kind = picked.schema["id"].dataType.simpleString()
-    return picked.mapInPandas(prints, f"id {kind}, fingerprint long").withColumnRenamed("id", id)
+    return pick(docs, id=id, text=text).select("id", F.xxhash64("text").alias("text_hash"), prints("text").alias("fingerprint"))
 
 
 @lru_cache(maxsize=1)
@@ -141,6 +138,15 @@ def similar_prints(prints: DataFrame) -> DataFrame:
     return pairs.union(starred)
 
 
+def _grouped(prints: DataFrame) -> DataFrame:
+    """Each distinct fingerprint with its least id, its first document and ``root``, the least fingerprint of its group."""
+    document = F.struct("id", "text_hash")
+    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("least"), F.min(document).alias("first"))
+    roots = connected(similar_prints(distinct))
+    classes = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return classes.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS) -> DataFrame:
     """One row per document: its id, ``fingerprint`` (long) and ``component_id``.
 
@@ -149,11 +155,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
     fingerprint 0 and link like any other. Repeated rows share a component, an
     empty table gives an empty one, and other columns are ignored.
     """
-    prints = materialize(with_fingerprints(docs, id, text, shingle).withColumnRenamed(id, "id"), "simhash-prints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("least"))
-    roots = connected(similar_prints(distinct))
-    classes = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    classes = classes.withColumn("root", F.coalesce("root", "fingerprint"))
+    prints = materialize(with_fingerprints(docs, id, text, shingle), "simhash-prints")
+    classes = _grouped(prints)
     owners = classes.groupBy("root").agg(F.min("least").alias("component_id"))
     classes = classes.join(owners, "root").select("fingerprint", "component_id")
     return prints.join(classes, "fingerprint").select(F.col("id").alias(id), "fingerprint", "component_id")
@@ -162,19 +165,14 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
 def keep_one_each(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` with one document of each near-duplicate group, all columns unchanged.
 
-    The document with the smallest id stays. Of rows repeating that id, the
-    first by text stays; a null id counts as the smallest.
+    The document with the smallest id stays; a null id counts as the smallest,
+    and of different texts under one id the one with the least hash comes
+    first. Documents of different groups never compete, even under one id.
     """
-    found = near_duplicates(docs, id, text).select(F.col(id).alias("kept_id"), "component_id")
-    kept = found.where(F.col("kept_id").eqNullSafe(F.col("component_id"))).select("kept_id").distinct()
+    groups = _grouped(materialize(with_fingerprints(docs, id, text), "simhash-prints"))
+    kept = groups.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
     slots = [f"slot{i}" for i in range(len(docs.columns))]
     at, body = slots[docs.columns.index(id)], slots[docs.columns.index(text)]
-    rows = docs.toDF(*slots).join(kept, F.col(at).eqNullSafe(F.col("kept_id")), "left_semi")
-    return _first_by(rows, at, body).toDF(*docs.columns)
-
-
-def _first_by(rows: DataFrame, key: str, order: str) -> DataFrame:
-    from pyspark.sql import Window
-
-    place = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(order)))
-    return rows.withColumn("place", place).where("place = 1").drop("place")
+    rows = docs.toDF(*slots).withColumn("text_hash", F.xxhash64(body))
+    rows = rows.join(kept, F.col(at).eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash")), "left_semi")
+    return rows.dropDuplicates([at, "text_hash"]).drop("text_hash").toDF(*docs.columns)

@@ -114,6 +114,13 @@ def test_near_duplicates_match_brute_force(spark, docs, texts):
     assert {r.doc_id: r.component_id for r in rows} == root
 
 
+def test_one_document_of_each_group_stays_under_null_and_equal_ids(spark):
+    rows = [(None if i < 5 else 7, prose(i, 80)) for i in range(10)]
+    copies = [(None, rows[0][1]), (3, rows[1][1]), (7, rows[5][1]), (8, rows[6][1])]
+    kept = simhash.keep_one_each(spark.createDataFrame(rows + copies, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter(rows)
+
+
 def test_golay_keys_find_every_pair_within_two_bits(spark, monkeypatch):
     draw = random.Random(4)
     base = [draw.getrandbits(64) for _ in range(400)]
