@@ -22,6 +22,8 @@ from scrubjay.llm.frames import pick
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+(?:>|\Z)""", re.S)
 #: Elements whose content is never text of the page.
 HIDDEN = frozenset("script style noscript template iframe svg math title textarea select button object canvas head".split())
+#: Those that hold raw text: only their own end tag, or the end of the page, ends them.
+RAW = frozenset("script style textarea title iframe".split())
 #: Elements that run inside a block of text.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -33,15 +35,38 @@ _BAD = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|notice"
     r"|pager|pagination|popup|promo\w*|recommend\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])"
 )
+#: Names that tell what a page has or lacks elsewhere, such as ``has-sidebar``.
+_ABOUT = re.compile(r"(?<![\w-])(?:has|no|with|without)[-_][\w-]*")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
+_CLOSING = re.compile(
+    rf"""<!--.*?(?:-->|\Z)|<({"|".join(sorted(RAW))})(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<!/)>.*?(?:</\1\s*>|\Z)"""
+    rf"""|<(/?)({"|".join(sorted(HIDDEN - RAW))})(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""", re.S | re.I)
+
+
+def _closed(page: str) -> dict[int, int]:
+    """Where the content of each hidden element starts and its end tag stops; self-closed and unclosed ones are absent."""
+    found: dict[int, int] = {}
+    still_open: dict[str, list[int]] = {}
+    for mark in _CLOSING.finditer(page):
+        if mark[3]:
+            starts = still_open.setdefault(mark[3].lower(), [])
+            if not mark[2]:
+                if page[mark.end() - 2] != "/":
+                    starts.append(mark.end())
+            elif starts:
+                found[starts.pop()] = mark.end()
+    return found
+
+
 def blocks(page: str) -> list[tuple[str, float, int, int]]:
     """Text blocks in page order: text, weight of the elements around, parent element, letters in links."""
     found: list[tuple[str, float, int, int]] = []
     stack: list[tuple[str, float, int]] = [("", 0.0, 0)]
     parts: list[str] = []
     linked, in_link, elements, at = 0, False, 0, 0
+    closed = _closed(page)
 
     def flush() -> None:
         nonlocal linked
@@ -58,9 +83,11 @@ def blocks(page: str) -> list[tuple[str, float, int, int]]:
         if not name:
             continue
         if name in HIDDEN:
-            if not mark[1]:
-                end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-                at = end.end() if end else at if name == "head" else len(page)
+            if not mark[1] and name in RAW:
+                end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
+                at = end.end() if end else len(page)
+            elif not mark[1]:
+                at = closed.get(at, at)
             continue
         if name in INLINE:
             in_link = not mark[1] if name == "a" else in_link
@@ -74,7 +101,8 @@ def blocks(page: str) -> list[tuple[str, float, int, int]]:
         elif name not in VOID:
             if name == stack[-1][0] == "p" or name == stack[-1][0] == "li":
                 stack.pop()
-            names = " ".join(_NAMED.findall(mark[3])).lower() if mark[3] else ""
+            # The names of html and body describe the whole page, not its text.
+            names = _ABOUT.sub("", " ".join(_NAMED.findall(mark[3])).lower()) if mark[3] and name not in ("html", "body") else ""
             weight = ELEMENTS.get(name, 0) - (20 if _BAD.search(names) else -4 if _GOOD.search(names) else 0) if names else ELEMENTS.get(name, 0)
             elements += 1
             # Paragraphs belong to the element that holds them.

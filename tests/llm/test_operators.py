@@ -227,6 +227,16 @@ def test_main_text_of_pages():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav>x</nav>") == ""
 
 
+@pytest.mark.parametrize("start", [
+    '<html class="no-comments"><body class="has-sidebar widget">', '<body><div class="with-sidebar no-comments">',
+    "<body><svg class=icon /><button/>", "<body><canvas><select><object>", "<body><button><p><button>Menu</button>",
+    "<body><svg><title/><svg></svg>Menu</svg>",
+])
+def test_articles_stay_on_pages_with_odd_openings(start):
+    page = f"{start}<main><article><p>{prose(1, 60)}</p></article></main><svg></svg><footer><button>Go</button> us</footer>"
+    assert html_text.main_text(page) == prose(1, 60)
+
+
 def test_minimum_cut_matches_trying_all_labels():
     draw = random.Random(8)
     for _ in range(30):
