@@ -9,6 +9,9 @@ from scrubjay.session import source_key, work_path
 from scrubjay.sources.csv_text import column_types, csv_cells, csv_records, header_names, shape_report
 from scrubjay.sources.tables import read_table
 
+#: Lines of one upload that a task writes together; longer uploads are spread over several tasks.
+SLICE_LINES = 50_000
+
 
 def _parsed(spark: SparkSession, folder: str):
     records = csv_records(read_table(spark, folder, "csv_uploads")).persist()
@@ -31,7 +34,7 @@ def load_csv_uploads(spark: SparkSession, folder: str) -> DataFrame:
         work_path(spark, source_key(folder), "quarantine", "csv_uploads"))
     cells = csv_cells(records, names, report)
     path = work_path(spark, source_key(folder), "uploads", "cells")
-    (cells.repartition("upload_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (cells.repartition("upload_id", F.floor(F.col("row_no") / SLICE_LINES)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("upload_id").parquet(path))
     column_types(cells).write.mode("overwrite").parquet(work_path(spark, source_key(folder), "uploads", "column_types"))
     stored = spark.read.schema("row_no long, column_no int, column_name string, value string, upload_id long").parquet(path)

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from scrubjay.jobs import cells, profiling, refresh, staging, uploads
 from tests import bruteforce as B
@@ -70,3 +71,16 @@ def test_real_uploads_against_pandas(spark, data_root):
                 for j, (name, v) in enumerate(zip(frame.columns, row), start=1)]
         have = got.where(f"upload_id = {r.upload_id}").select("row_no", "column_no", "column_name", "value").collect()
         assert rows_of(have) == rows_of(want), r.upload_id
+
+
+def test_long_uploads_are_written_by_several_tasks(spark, data_root, tmp_path):
+    table = spark.read.parquet(f"{data_root}/sf0.001/csv_uploads.parquet").limit(1)
+    body = "n\n" + "\n".join(map(str, range(200_000)))
+    table.withColumn("body", F.lit(body)).write.parquet(str(tmp_path / "csv_uploads.parquet"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = uploads.load_csv_uploads(spark, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got.count() == got.select("row_no").distinct().count() == 200_000
+    assert len(got.inputFiles()) > 1
