@@ -1,7 +1,7 @@
 """One job per operator: each reads tables of a folder and returns its full result.
 
 Every job is ``job(spark, folder)``. The folder holds ``documents``,
-``embeddings``, ``pages`` and ``labels`` as Parquet. Jobs that tokenize read
+``embeddings``, ``pages``, ``labels`` and ``benchmark`` as Parquet. Jobs that tokenize read
 vocabulary files from the folder in the environment variable ``TOKENIZER_DIR``.
 """
 
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubjay.llm import byte_bpe, html_text, neighbours, packing, personal, quality, sharding, simhash, substrings, toxicity
+from scrubjay.llm import byte_bpe, html_text, neighbours, packing, personal, phrases, quality, resampling, sharding, simhash, substrings, toxicity
 from scrubjay.session import materialize
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -107,3 +107,16 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def sample_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight, score and place of every document in a sample that resembles the ``benchmark`` texts."""
+    docs = read(spark, folder, "documents")
+    target = resampling.feature_counts(read(spark, folder, "benchmark"))
+    gains = resampling.bucket_gains(resampling.feature_counts(docs), target)
+    return resampling.importance_sample(docs, gains).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest word collocations of each language of ``documents``."""
+    return phrases.collocations(read(spark, folder, "documents"))
