@@ -9,7 +9,6 @@ together is made from theirs without reading the texts again.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -53,8 +52,7 @@ def fingerprint(text: Column | str) -> Column:
 
     @F.pandas_udf("array<long>")
     def sketched(texts: pd.Series) -> pd.Series:
-        recent = lru_cache(maxsize=4)(least_hashes)
-        return pd.Series([recent(text) for text in texts], dtype=object)
+        return pd.Series([least_hashes(text) for text in texts], dtype=object)
 
     return sketched(text)
 
@@ -67,7 +65,7 @@ def merged(a: Column | str, b: Column | str) -> Column:
 def merge_all(prints: DataFrame, fingerprint: str, by: Sequence[str] = ()) -> DataFrame:
     """One fingerprint per group of rows: all the group's shingles together.
 
-    Only the least hashes of each task are shuffled, however large a group is.
+    Repeated hashes are dropped first, and of the others each task sends on the least ones only.
     A group whose texts have no shingles is absent; without ``by`` there is always one row.
     """
     hashes = prints.select(*by, F.explode(fingerprint).alias("hash")).distinct()
