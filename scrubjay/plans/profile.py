@@ -98,12 +98,10 @@ class TableProfile:
         if "value_counts" in self.__dict__:
             self.value_counts.unpersist()
 
-    # -- column metadata as literal lookups -------------------------------
-    def _name_of(self, pos: Column) -> Column:
-        return F.element_at(F.array(*[F.lit(c) for c in self.columns]), pos + 1)
-
-    def _kind_of(self, pos: Column) -> Column:
-        return F.element_at(F.array(*[F.lit(self.kinds[c]) for c in self.columns]), pos + 1)
+    def _described(self, stats: DataFrame) -> DataFrame:
+        """``stats`` with the name and kind of the column at ``pos``, as literal lookups."""
+        names, kinds = (F.array(*[F.lit(v) for v in values]) for values in (self.columns, [self.kinds[c] for c in self.columns]))
+        return stats.withColumn("column_name", F.element_at(names, F.col("pos") + 1)).withColumn("kind", F.element_at(kinds, F.col("pos") + 1))
 
     def _cells(self, with_order: bool = False) -> DataFrame:
         """One row per (row, column): group keys, position, text and number."""
@@ -132,7 +130,7 @@ class TableProfile:
         """One row per group and column with the counts behind every rule."""
         vc = self.value_counts
         null = F.col("txt").isNull() & F.col("num").isNull()
-        kind = self._kind_of(F.col("pos"))
+        kind = F.col("kind")
         agg = vc.groupBy(*self.by, "pos").agg(
             F.sum("cnt").alias("row_count"),
             F.sum(F.when(null, F.col("cnt")).otherwise(0)).alias("nulls"),
@@ -142,8 +140,8 @@ class TableProfile:
             F.bool_or(F.col("num").isNotNull() | F.coalesce(has_digit(F.col("txt")), F.lit(False))).alias("has_digit"),
             F.count_distinct(F.lower(F.col("txt"))).alias("distinct_lower"),
         )
-        return agg.select(
-            *self.by, "pos", self._name_of(F.col("pos")).alias("column_name"), kind.alias("kind"),
+        return self._described(agg).select(
+            *self.by, "pos", "column_name", "kind",
             "row_count", "nulls", "distinct_values",
             F.when(kind == "text", F.col("numeric")).when(kind == "numeric", F.col("row_count") - F.col("nulls")).otherwise(0).alias("numeric"),
             F.when(kind == "text", F.col("padded")).otherwise(0).cast("long").alias("padded"),
@@ -195,8 +193,7 @@ class TableProfile:
         """
         if not self.order:
             raise ValueError("date detection needs an order column")
-        text_pos = [i for i, c in enumerate(self.columns) if self.kinds[c] == "text"]
-        cells = self._cells(with_order=True).where(F.col("pos").isin(text_pos) & F.col("txt").isNotNull())
+        cells = self._cells(with_order=True).where(F.col("txt").isNotNull())
         head = first_rows(cells, self.date_sample, [*self.by, "pos"], ["__ord"], "__rank")
         fits = [F.count_if(date_fits(F.col("txt"), f)).alias(f"__f{i}") for i, f in enumerate(DETECT_DATE_FORMATS)]
         agg = head.groupBy(*self.by, "pos").agg(F.count(F.lit(1)).alias("__k"), *fits)
@@ -246,3 +243,27 @@ class TableProfile:
         seq = F.row_number().over(w).cast("int").alias("seq")
         return allx.select(*self.by, seq, "column_name", "issue", F.col("affected").cast("long").alias("affected"),
                            "lower", "upper", F.when(F.col("pos") >= 0, F.col("pos")).alias("pos"), "kind")
+
+
+class CellProfile(TableProfile):
+    """The profile of tables that each have columns of their own.
+
+    ``rows``: the ``by`` columns, ``order`` and ``cells``, the row's values as text.
+    ``columns``: the ``by`` columns, ``pos`` (from 0), ``column_name`` and ``kind``:
+    text, numeric or boolean. Booleans are checked for missing values only.
+    """
+
+    def __init__(self, rows: DataFrame, columns: DataFrame, by: Sequence[str], order: str, **thresholds):
+        super().__init__(rows, ["cells"], by=by, order=order, kinds={"cells": "text"}, **thresholds)
+        self.tables = columns
+
+    def _described(self, stats: DataFrame) -> DataFrame:
+        return stats.join(self.tables, [*self.by, "pos"])
+
+    def _cells(self, with_order: bool = False) -> DataFrame:
+        keep = [*self.by, *([F.col(self.order).alias("__ord")] if with_order else [])]
+        cells = self.df.select(*keep, F.posexplode("cells").alias("pos", "value"))
+        cells = cells.join(self.tables.select(*self.by, "pos", "kind"), [*self.by, "pos"])
+        number = F.col("kind") == "numeric"
+        return cells.select(*[c for c in cells.columns if c not in ("value", "kind")], F.when(~number, F.col("value")).alias("txt"),
+                            F.when(number, F.col("value").try_cast("double")).alias("num"))

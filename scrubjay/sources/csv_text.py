@@ -22,8 +22,9 @@ from scrubjay.functions.expressions import MISSING_TOKENS
 RECORD_SCHEMA = "upload_id long, row_no long, fields array<string>"
 
 BOOLEAN_WORDS = ["True", "TRUE", "true", "False", "FALSE", "false"]
-INTEGER_PATTERN = r"^[+-]?\d+\z"
-FLOAT_PATTERN = r"(?i)^[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf(inity)?)\z"
+# Numbers may have spaces, tabs and line breaks around their digits; infinity and booleans may not.
+INTEGER_PATTERN = r"^[ \t\r\n]*[+-]?\d+[ \t\r\n]*\z"
+FLOAT_PATTERN = r"(?i)^([ \t\r\n]*[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?[ \t\r\n]*|[+-]?inf(inity)?)\z"
 
 
 def csv_records(uploads: DataFrame) -> DataFrame:
