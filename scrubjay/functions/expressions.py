@@ -15,7 +15,7 @@ __all__ = [
     "MISSING_TOKENS", "WS", "NUMBER_PATTERN", "DIGIT_PATTERN", "CASED",
     "PARSE_DATE_FORMATS", "DETECT_DATE_FORMATS",
     "col_of", "null_tokens", "is_missing_token", "nan_to_null", "strip_ws",
-    "is_padded", "is_number", "to_number", "number_words", "parse_numeric",
+    "is_padded", "is_number", "to_number", "number_text", "number_words", "parse_numeric", "wall_micros", "from_wall_micros",
     "has_digit", "title_case", "date_fits", "parse_date", "parse_date_by", "first_date_format",
     "sql_str",
 ]
@@ -132,6 +132,12 @@ def to_number(c) -> Column:
     return F.when(c.rlike(NUMBER_PATTERN), core.try_cast("double"))
 
 
+def number_text(v: Column) -> Column:
+    """A double as text, whole numbers without a fraction (``48000``)."""
+    whole = (v == F.floor(v)) & (F.abs(v) < 9e18)
+    return F.when(whole, v.cast("long").cast("string")).otherwise(v.cast("string"))
+
+
 def _vocab() -> Column:
     entries = [(w, i) for i, w in enumerate(_UNITS)]
     entries += [(w, 20 + 10 * i) for i, w in enumerate(_TENS)]
@@ -217,6 +223,21 @@ def parse_numeric(c) -> Column:
     return F.coalesce(to_number(c), words)
 
 
+def wall_micros(c) -> Column:
+    """A timestamp without a zone as microseconds since 1970, whatever the session zone."""
+    c = col_of(c)
+    seconds = F.hour(c) * 3600 + F.minute(c) * 60
+    return (F.unix_date(c.cast("date")).cast("long") * 86400 + seconds) * 1000000 + (F.extract(F.lit("SECOND"), c) * 1000000).cast("long")
+
+
+def from_wall_micros(c) -> Column:
+    """The timestamp without a zone that ``wall_micros`` gives ``c`` for, to the nearest microsecond."""
+    micros = F.round(col_of(c)).cast("long")
+    days = F.floor(micros / 86400000000).cast("int")
+    seconds = ((micros - days.cast("long") * 86400000000).cast("decimal(18, 0)") / 1000000).cast("decimal(18, 6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(days, F.lit(0), F.lit(0), seconds)
+
+
 def has_digit(c) -> Column:
     """True when the text holds any Unicode decimal digit."""
     return col_of(c).rlike(DIGIT_PATTERN)

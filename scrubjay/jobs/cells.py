@@ -49,7 +49,7 @@ def parse_number_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_hire_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Staff hire dates parsed with one format guessed per dataset."""
-    df = lines(spark, folder, STAFF)
+    df = lines(spark, folder, STAFF, ["hire_date"])
     guess = first_date_format("hire_date", PARSE_DATE_FORMATS)
     fmts = (df.select("dataset_id", "line_id", guess.alias("fmt")).where(F.col("fmt").isNotNull())
             .groupBy("dataset_id").agg(F.min_by("fmt", "line_id").alias("fmt")))
@@ -57,6 +57,13 @@ def parse_hire_dates(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("dataset_id", "line_id", parse_date_by("hire_date", "fmt").alias("hire_ts"))
 
 
+def fill_missing_hire_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Staff hire dates, those missing or unreadable filled with the median date of their dataset."""
+    dates = parse_hire_dates(spark, folder).withColumn("hire_filled", F.col("hire_ts"))
+    filled = cleaning.fill_missing(dates, "hire_filled", "median", by=["dataset_id"])
+    return filled.select("dataset_id", "line_id", "hire_filled", (F.col("hire_ts").isNull() & F.col("hire_filled").isNotNull()).alias("filled"))
+
+
 def department_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Sorted distinct department values per staff dataset (its categories)."""
     df = lines(spark, folder, STAFF)

@@ -13,7 +13,8 @@ from scrubjay.sources.tables import read_table
 SLICE_LINES = 50_000
 
 
-def _parsed(spark: SparkSession, folder: str):
+def parsed_uploads(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Records, column names and shape report of every raw CSV upload."""
     records = csv_records(read_table(spark, folder, "csv_uploads")).persist()
     names = header_names(records)
     report = shape_report(records, names)
@@ -22,14 +23,14 @@ def _parsed(spark: SparkSession, folder: str):
 
 def csv_upload_shape_report(spark: SparkSession, folder: str) -> DataFrame:
     """Header, line counts and load verdict per upload; rejected ones quarantined."""
-    _, _, report = _parsed(spark, folder)
+    _, _, report = parsed_uploads(spark, folder)
     report.where(F.col("status") == "rejected").write.mode("overwrite").parquet(work_path(spark, source_key(folder), "quarantine", "csv_uploads"))
     return report
 
 
 def load_csv_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Every loadable upload parsed into cells, written as one table per upload."""
-    records, names, report = _parsed(spark, folder)
+    records, names, report = parsed_uploads(spark, folder)
     report.where(F.col("status") == "rejected").select("upload_id").write.mode("overwrite").parquet(
         work_path(spark, source_key(folder), "quarantine", "csv_uploads"))
     cells = csv_cells(records, names, report)
@@ -43,5 +44,5 @@ def load_csv_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_column_types(spark: SparkSession, folder: str) -> DataFrame:
     """Inferred type of every column of every loadable upload."""
-    records, names, report = _parsed(spark, folder)
+    records, names, report = parsed_uploads(spark, folder)
     return column_types(csv_cells(records, names, report))

@@ -14,11 +14,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, StringType, TimestampNTZType
+from pyspark.sql.types import DateType, DoubleType, FloatType, IntegralType, StringType, TimestampNTZType, TimestampType
 
 from scrubjay.functions.expressions import (
-    PARSE_DATE_FORMATS, first_date_format, parse_date, parse_date_by, parse_numeric, strip_ws,
-    number_words, title_case, to_number,
+    PARSE_DATE_FORMATS, first_date_format, from_wall_micros, number_words, parse_date, parse_date_by, parse_numeric,
+    strip_ws, title_case, to_number, wall_micros,
 )
 from scrubjay.operators.common import attach, has_column, is_numeric, is_text, ref
 from scrubjay.operators.quantiles import exact_quantiles
@@ -136,6 +136,12 @@ def fill_values(df: DataFrame, column: str, strategy: str, by: Sequence[str] = (
     possible).  ``None`` for an unknown strategy.
     """
     keys = list(by)
+    dtype = df.schema[column].dataType
+    if strategy in ("mean", "median") and isinstance(dtype, (DateType, TimestampType, TimestampNTZType)):
+        # Calculated on wall-clock microseconds, so no time zone moves the result.
+        moments = _replace(df, column, wall_micros(ref(column).cast("timestamp_ntz")))
+        fills = fill_values(moments, column, strategy, by)
+        return fills.withColumn("__fill", from_wall_micros(F.col("__fill")).cast(dtype))
     if strategy in ("mean", "median"):
         num = numeric_value(df, column)
         if strategy == "mean":
@@ -195,7 +201,7 @@ def outlier_fences(df: DataFrame, column: str, by: Sequence[str] = (), k: float
 
 
 def remove_outliers(df: DataFrame, column: str, method: str = "iqr", by: Sequence[str] = (), k: float = 1.5) -> DataFrame:
-    """Keep rows inside the 1.5-IQR fences (ends included) or null in ``column``.
+    """Keep rows inside the 1.5-IQR fences (ends included) or null or NaN in ``column``.
 
     Groups whose IQR is zero or undefined keep every row.  A non-null value
     that does not read as a number is dropped when fences exist.
@@ -205,8 +211,11 @@ def remove_outliers(df: DataFrame, column: str, method: str = "iqr", by: Sequenc
     fences = outlier_fences(df, column, by, k).select(*by, "lower", "upper")
     num = numeric_value(df, column)
     out = attach(df, fences, by)
+    missing = ref(column).isNull()
+    if isinstance(df.schema[column].dataType, (DoubleType, FloatType)):
+        missing = missing | F.isnan(ref(column))
     keep = (
-        ref(column).isNull()
+        missing
         | F.col("lower").isNull()
         | (F.col("lower") == F.col("upper"))
         | num.between(F.col("lower"), F.col("upper"))

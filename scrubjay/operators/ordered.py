@@ -53,3 +53,10 @@ def position_in_group(df: DataFrame, by: Sequence[str], order: str, out: str) ->
     inside = Window.partitionBy(*by, "__p").orderBy(order)
     numbered = ranged.withColumn("__r", F.row_number().over(inside)).join(slices, [*by, "__p"], "left")
     return numbered.withColumn(out, F.col("__off") + F.col("__r")).drop("__p", "__r", "__off")
+
+
+def previous_in_group(df: DataFrame, by: Sequence[str], order: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: ``value`` of the row before this one in its group by ``order`` (null for the first)."""
+    numbered = materialize(position_in_group(df, by, order, "__n"), "numbered")
+    before = numbered.select(*by, (F.col("__n") + 1).alias("__n"), F.col(value).alias(out))
+    return numbered.join(before, [*by, "__n"], "left").drop("__n")
