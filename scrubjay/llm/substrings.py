@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scrubjay.llm.bit_table import listed, table_of
 from scrubjay.llm.frames import pick, unpack, with_picked
 from scrubjay.session import materialize
 
@@ -72,26 +73,38 @@ def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     of different texts under one id the one with the least hash comes first.
     Documents without repeats are absent.
     """
+    picked = pick(docs, id=id, text=text).select("id", F.xxhash64("text").alias("text_hash"), F.monotonically_increasing_id().alias("row"), "text")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [spans(text) for text in batch["text"].to_pylist()]
-            keys = batch.select(["id", "text_hash", "row"]).take(pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found])))
+            found = [np.unique(spans(text)[0]) for text in batch["text"].to_pylist()]
+            rows = np.repeat(batch["row"].to_numpy(), [len(f) for f in found])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(rows)], ["span", "row"])
+
+    # Most spans stand in one row only. Places are looked up for the others, which a small table lists.
+    counted = picked.select("row", "text").mapInArrow(hashed, "span long, row long")
+    counted = counted.groupBy("span").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low < high")
+    table = docs.sparkSession.sparkContext.broadcast(table_of(counted, "span"))
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for text in batch["text"].to_pylist():
+                span, start, end, again = spans(text)
+                wanted = again | listed(table.value, span)
+                found.append((span[wanted], start[wanted], end[wanted], again[wanted]))
+            keys = batch.select(["id", "text_hash"]).take(pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found])))
             span, start, end, again = map(np.concatenate, zip(*found))
             places = [pa.array(v) for v in (span.view(np.int64), start.astype(np.int32), end.astype(np.int32), again)]
             yield pa.RecordBatch.from_arrays([*keys.columns, *places], [*keys.schema.names, "span", "start", "end", "again"])
 
-    picked = pick(docs, id=id, text=text).select("id", F.xxhash64("text").alias("text_hash"), F.monotonically_increasing_id().alias("row"), "text")
     kind = picked.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, text_hash long, row long, span long, start int, end int, again boolean"
-    found = materialize(picked.mapInArrow(hashed, schema), "spans")
-    # Most spans stand in one row only; the wider comparison of documents is left to the others.
-    shared = found.groupBy("span").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low < high").select("span")
-    shared = materialize(found.drop("row").join(shared, "span"), "shared-spans")
+    schema = f"id {kind}, text_hash long, span long, start int, end int, again boolean"
+    shared = materialize(picked.drop("row").mapInArrow(placed, schema), "shared-spans")
     document = F.struct("id", "text_hash")
     owners = shared.groupBy("span").agg(F.min(document).alias("owner"))
     later = shared.join(owners, "span").where(document != F.col("owner")).drop("owner")
-    repeats = later.where("not again").union(found.where("again").select(later.columns))
+    repeats = later.where("not again").union(shared.where("again").select(later.columns))
     ranges = repeats.groupBy("id", "text_hash").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
 
     @F.pandas_udf("array<struct<start: int, end: int>>")
