@@ -3,8 +3,9 @@
 A document is scored by importance weights: its hashed word unigrams and
 bigrams are compared under two multinomials, one counted on trusted documents
 and one on the whole raw corpus. The mean log-likelihood ratio per n-gram does
-not depend on the length of a text, and a fixed threshold decides, so the same
-text always gets the same verdict from the same corpus.
+not depend on the length of a text. It is compared with the scores of trusted
+documents that were not counted, so the threshold fits a corpus of any size, and
+the same text always gets the same verdict from the same corpus.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ BUCKETS = 16384
 TRUSTED_DOCUMENTS = 20000
 #: Counts added to each bucket.
 SMOOTHING = 20
-#: Mean log-likelihood ratio per n-gram below which a document is rejected.
-THRESHOLD = -0.065
+#: One in so many trusted documents is not counted but scored, to set the threshold.
+HELD_OUT = 5
+#: Share of these that score below the threshold.
+BELOW_THRESHOLD = 0.005
 MIN_WORDS = 50
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -55,26 +58,36 @@ def trusted_ids(labels: DataFrame, id: str = "doc_id", quality: str = "quality",
 
 
 def ngram_weights(docs: DataFrame, trusted: DataFrame, id: str = "doc_id", text: str = "text") -> list[float]:
-    """Log ratio of each bucket's share in the trusted documents to its share in all documents.
+    """Log ratio of each bucket's share in the trusted documents to its share in all documents, less the threshold.
 
-    ``SMOOTHING`` is added to the counts of a bucket and to those expected there,
+    So a document is good if its mean weight is 0 or more. ``SMOOTHING`` is added to the counts of a bucket and to those expected there,
     so rare n-grams weigh little. The result has ``BUCKETS`` numbers, whatever
     the corpus size; without trusted documents all are 0.
     """
-    marked = pick(docs, id=id, text=text).join(F.broadcast(trusted.withColumn("good", F.lit(1))), "id", "left")
-    counted = _with_ngrams(marked.select("good", _words(F.col("text")).alias("words")))
-    grams = counted.select("good", F.explode_outer("grams").alias("gram"))
-    counts = grams.where("gram is not null").groupBy(_bucket("gram").alias("gram")).agg(F.count("*").alias("raw"), F.count("good").alias("good")).collect()
+    held_out = F.pmod(F.xxhash64("id", F.lit("held out")), F.lit(HELD_OUT)) == 0
+    marked = pick(docs, id=id, text=text).join(F.broadcast(trusted.withColumn("counted", ~held_out)), "id", "left")
+    grams = _with_ngrams(marked.select("counted", _words(F.col("text")).alias("words")))
+    buckets = grams.select("counted", F.explode_outer("grams").alias("gram")).where("gram is not null").groupBy(_bucket("gram").alias("bucket"))
+    counts = buckets.agg(F.count("*").alias("raw"), F.count_if("counted").alias("good")).collect()
     share = sum(row.good for row in counts) / max(1, sum(row.raw for row in counts))
     weights = [0.0] * BUCKETS
     for row in counts if share else []:
-        weights[row.gram] = math.log((row.good + SMOOTHING) / (share * row.raw + SMOOTHING))
-    return weights
+        weights[row.bucket] = math.log((row.good + SMOOTHING) / (share * row.raw + SMOOTHING))
+    scores = grams.where(~F.col("counted")).select(_mean_weight(weights).alias("score"))
+    threshold = scores.agg(F.percentile_approx("score", BELOW_THRESHOLD, 10000)).first()[0] or 0.0
+    # A little lower, as weights are rounded before use.
+    return [w - threshold + 1e-4 for w in weights] if share else weights
+
+
+def _mean_weight(weights: list[float]) -> Column:
+    """The mean weight of a row's ``grams``; 0 without any."""
+    table = F.split(F.lit(",".join(f"{w:.5f}" for w in weights)), ",").cast("array<double>")
+    total = F.aggregate("grams", F.lit(0.0), lambda acc, g: acc + F.get(table, _bucket(g)))
+    return F.when(F.size("grams") > 0, total / F.size("grams")).otherwise(0.0)
 
 
 def _measured(docs: DataFrame, weights: list[float]) -> DataFrame:
     """Counts, score and verdicts of each row's ``text``; every other column stays."""
-    table = F.split(F.lit(",".join(f"{w:.5f}" for w in weights)), ",").cast("array<double>")
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     docs = docs.withColumn("words", _words(F.col("text")))
@@ -86,8 +99,7 @@ def _measured(docs: DataFrame, weights: list[float]) -> DataFrame:
     })
     docs = docs.withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long")).drop("lines")
     docs = _with_ngrams(docs)
-    total = F.aggregate("grams", F.lit(0.0), lambda acc, g: acc + F.get(table, _bucket(g)))
-    docs = docs.withColumn("score", F.when(F.size("grams") > 0, total / F.size("grams")).otherwise(0.0)).drop("grams")
+    docs = docs.withColumn("score", _mean_weight(weights)).drop("grams")
 
     # Two neighbouring pairs of words make a window of three. Its place replaces the low bits of its hash, so
     # sorting plain numbers brings equal windows together with their places.
@@ -108,7 +120,7 @@ def _measured(docs: DataFrame, weights: list[float]) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     # The row number, never negative, keeps Spark from copying these expressions into a filter on the verdict.
     docs = docs.withColumn("base_failed", failed & (F.monotonically_increasing_id() >= 0))
-    return docs.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= THRESHOLD))
+    return docs.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= 0))
 
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score", "base_failed", "kept"]
