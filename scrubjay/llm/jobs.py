@@ -12,12 +12,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrubjay.functions.expressions import nan_to_null
 from scrubjay.llm import byte_bpe, html_text, neighbours, packing, personal, phrases, quality, resampling, sharding, simhash, substrings, toxicity
 from scrubjay.session import materialize
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 QUERY_STEP = 50
+MODERATED_KINDS = ["insult", "threat", "hate"]
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -120,3 +122,17 @@ def sample_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
 def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The strongest word collocations of each language of ``documents``."""
     return phrases.collocations(read(spark, folder, "documents"))
+
+
+def estimate_moderation(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text of ``moderated_texts`` holds an insult, a threat or hate, learned from the judged ones.
+
+    A kind that nobody judged is null.
+    """
+    # Writers hide words behind capitals and a 0 for an o.
+    texts = read(spark, folder, "moderated_texts").withColumn("plain", F.translate(F.lower("body"), "0", "o"))
+    judged = texts.agg(*[F.count(kind).alias(kind) for kind in MODERATED_KINDS]).first()
+    kinds = [kind for kind in MODERATED_KINDS if judged[kind]]
+    chain = toxicity.train_chain(texts, kinds, "plain") if kinds else None
+    scored = toxicity.score_toxicity(texts, chain, kinds or MODERATED_KINDS, "text_id", "plain")
+    return scored.select("text_id", *[nan_to_null(k).alias(k) if k in scored.columns else F.lit(None).cast("double").alias(k) for k in MODERATED_KINDS])

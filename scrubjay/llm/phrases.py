@@ -13,6 +13,7 @@ change nothing.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scrubjay.llm.bit_table import empty_table, listed, table_of
 from scrubjay.llm.frames import pick
 from scrubjay.operators.common import first_rows
 from scrubjay.session import materialize
@@ -33,8 +35,6 @@ COVERED_PERCENT = 100
 TOP = 2000
 UNKNOWN_LANGUAGE = "und"
 
-#: Size in bits of the table of frequent fingerprints, whatever the number of phrases.
-TABLE_BITS = 26
 #: Bytes of text hashed at once, more only where a piece of text is longer.
 BLOCK = 2**21
 
@@ -119,25 +119,20 @@ def _runs(block: _Block, size: int, words: _Polynomial) -> tuple[np.ndarray, np.
     return first, _mixed(words.stretches(block.hashes, first, first + size) ^ block.language[first])
 
 
-def _listed(table: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
-    place = fingerprints >> np.uint64(64 - TABLE_BITS)
-    return (table[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
-
-
 def _candidates(block: _Block, size: int, words: _Polynomial, table: np.ndarray) -> np.ndarray:
     """Fingerprints of the runs of ``size`` words whose first and last ``size - 1`` words are frequent."""
     first, fingerprints = _runs(block, size, words)
     if size > 1 and len(first):
         shorter, known = _runs(block, size - 1, words)
         frequent = np.zeros(len(block.starts) + 1, bool)
-        frequent[shorter[_listed(table, known)]] = True
+        frequent[shorter[listed(table, known)]] = True
         fingerprints = fingerprints[frequent[first] & frequent[first + 1]]
     return fingerprints
 
 
 def _frequent_table(texts: DataFrame, least: int) -> np.ndarray:
     """A bit table that lists the fingerprint of every frequent phrase, and of few others."""
-    table = np.zeros(2**TABLE_BITS // 64, np.uint64)
+    table = empty_table()
     for size in range(1, LONGEST + 1):
         shared = texts.sparkSession.sparkContext.broadcast(table)
 
@@ -149,12 +144,8 @@ def _frequent_table(texts: DataFrame, least: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n.astype(np.int64))], ["run", "n"])
 
         frequent = texts.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        place = F.shiftrightunsigned("run", 64 - TABLE_BITS)
-        bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
-        rows = frequent.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        table = table | table_of(frequent, "run")
         shared.unpersist()
-        table = table.copy()
-        table[rows["slot"].to_numpy()] |= rows["bits"].to_numpy().view(np.uint64)
     return table
 
 
@@ -176,8 +167,8 @@ def _spelled(block: _Block, words: _Polynomial, table: np.ndarray) -> Iterator[t
     numbers, text = _word_numbers(block), block.data.tobytes()
     for size in range(1, LONGEST + 1):
         first, fingerprints = _runs(block, size, words)
-        listed = _listed(table, fingerprints)
-        first, fingerprints = first[listed], fingerprints[listed]
+        known = listed(table, fingerprints)
+        first, fingerprints = first[known], fingerprints[known]
         _, pointer, group = np.unique(fingerprints, return_index=True, return_inverse=True)
         twin = first[pointer][group]
         same = block.language[first] == block.language[twin]
@@ -207,13 +198,16 @@ def count_phrases(docs: DataFrame, lang: str = "lang", text: str = "text", least
         bytes_, words = _Polynomial(_BYTE_BASE), _Polynomial(_WORD_BASE)
         for batch in batches:
             names = {xxhash.xxh64_intdigest(name.encode(), 42): name for name in set(batch["lang"].to_pylist())}
+            found: Counter[tuple[int, int, bytes]] = Counter()
             for block in _blocks(batch, bytes_):
-                totals = [(int(code), 0, b"", int(n)) for code, n in zip(*np.unique(block.language, return_counts=True))]
-                rows = [*totals, *_spelled(block, words, shared.value)]
-                codes, sizes, phrases, n = zip(*rows) if rows else [()] * 4
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([names[code] for code in codes], pa.string()), pa.array(sizes, pa.int32()),
-                    pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())], ["lang", "size", "phrase", "n"])
+                for code, n in zip(*np.unique(block.language, return_counts=True)):
+                    found[int(code), 0, b""] += int(n)
+                for code, size, phrase, n in _spelled(block, words, shared.value):
+                    found[code, size, phrase] += n
+            codes, sizes, phrases = zip(*found) if found else [()] * 3
+            yield pa.RecordBatch.from_arrays([
+                pa.array([names[code] for code in codes], pa.string()), pa.array(sizes, pa.int32()),
+                pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(found.values(), pa.int64())], ["lang", "size", "phrase", "n"])
 
     spelled = picked.withColumn("language", F.xxhash64("lang")).mapInArrow(spell, "lang string, size int, phrase string, n long")
     return spelled.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where((F.col("size") == 0) | (F.col("n") >= least))

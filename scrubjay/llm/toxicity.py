@@ -75,17 +75,21 @@ class Linear:
 
 
 class Chain:
-    """One ``Linear`` model for each column of ``labels``, in order."""
+    """One ``Linear`` model for each column of ``labels``, in order.
+
+    A document without a label (NaN) for one category still counts for the others.
+    """
 
     def __init__(self, documents: list[np.ndarray], labels: np.ndarray, folds: np.ndarray):
         self.models: list[Linear] = []
         self.plain: set[str] = set()
         earlier = np.zeros((len(documents), 0))
         for target in labels.T:
-            self.models.append(Linear(documents, earlier, target))
+            known = np.flatnonzero(~np.isnan(target))
+            self.models.append(Linear([documents[i] for i in known], earlier[known], target[known]))
             unseen = np.zeros(len(documents))
             for fold in np.unique(folds):
-                out, rest = np.flatnonzero(folds == fold), np.flatnonzero(folds != fold)
+                out, rest = np.flatnonzero(folds == fold), known[folds[known] != fold]
                 model = Linear([documents[i] for i in rest], earlier[rest], target[rest]) if len(rest) else self.models[-1]
                 unseen[out] = model.predict([documents[i] for i in out], earlier[out])
             earlier = np.column_stack([earlier, unseen])
@@ -121,10 +125,12 @@ def train_chain(labelled: DataFrame, categories: Sequence[str], text: str = "tex
     """A chain trained on at most ``most`` rows, picked by a hash of their text.
 
     ``categories`` names columns of 0 and 1 in the order of the chain; rows
-    with a null among them or a null text are left out. None without any row.
+    with a null text or with nulls only are left out. None without any row;
+    every category needs a label in some row.
     """
     names = {f"label{i}": c for i, c in enumerate(categories)}
-    rows = pick(labelled, text=text, **names).dropna().withColumn("key", F.xxhash64("text"))
+    rows = pick(labelled, text=text, **names).dropna(subset=["text"]).dropna("all", subset=list(names))
+    rows = rows.withColumn("key", F.xxhash64("text"))
     rows = rows.orderBy("key").limit(most)
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scrubjay.llm import fingerprints, phrases, resampling
+from scrubjay.llm.bit_table import empty_table
 
 LOWER = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
 ODD = [None, "", " \t\n", "...", "É É é", "Ab\tab  aB.ab", "x" * 30_000, "one", "a b c d e f g h " * 3000]
@@ -171,7 +172,7 @@ def test_equal_fingerprints_of_different_phrases_are_told_apart(rows, monkeypatc
     batch = pa.RecordBatch.from_pydict({"text": [t.encode() for _, t, _ in few], "language": pa.array([1] * len(few), pa.int64())})
     # With three different hashes in all, nearly every fingerprint stands for several phrases.
     monkeypatch.setattr(phrases, "_mixed", lambda hashes: hashes % np.uint64(3))
-    table = np.full(2**phrases.TABLE_BITS // 64, 2**64 - 1, np.uint64)
+    table = ~empty_table()
     bytes_, words = phrases._Polynomial(phrases._BYTE_BASE), phrases._Polynomial(phrases._WORD_BASE)
     found = Counter()
     for block in phrases._blocks(batch, bytes_):
