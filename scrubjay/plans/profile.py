@@ -34,7 +34,7 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, BooleanType, StringType
+from pyspark.sql.types import BooleanType, IntegralType, NumericType, StringType
 
 from scrubjay.functions.expressions import (
     DETECT_DATE_FORMATS, date_fits, has_digit, is_number, is_padded,
@@ -114,15 +114,17 @@ class TableProfile:
                 txt, num = F.lit(None).cast("string"), F.when(~F.isnan(num), num)
             else:
                 txt, num = col.cast("string"), F.lit(None).cast("double")
-            cells.append(F.struct(F.lit(pos).alias("pos"), txt.alias("txt"), num.alias("num")))
+            # Whole numbers beyond 2**53 differ although their doubles are equal.
+            whole = (col if isinstance(self.df.schema[c].dataType, IntegralType) else F.lit(None)).cast("long")
+            cells.append(F.struct(F.lit(pos).alias("pos"), txt.alias("txt"), num.alias("num"), whole.alias("whole")))
         keep = [*[ref(b) for b in self.by], *([ref(self.order).alias("__ord")] if with_order else [])]
         return self.df.select(*keep, F.inline(F.array(*cells)))
 
     # -- shared aggregates ----------------------------------------------------
     @cached_property
     def value_counts(self) -> DataFrame:
-        """(group, pos, txt, num, cnt): every distinct cell value and its count."""
-        counts = self._cells().groupBy(*self.by, "pos", "txt", "num").agg(F.count(F.lit(1)).alias("cnt"))
+        """(group, pos, txt, num, whole, cnt): every distinct cell value and its count."""
+        counts = self._cells().groupBy(*self.by, "pos", "txt", "num", "whole").agg(F.count(F.lit(1)).alias("cnt"))
         return counts.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
@@ -266,4 +268,5 @@ class CellProfile(TableProfile):
         cells = cells.join(self.tables.select(*self.by, "pos", "kind"), [*self.by, "pos"])
         number = F.col("kind") == "numeric"
         return cells.select(*[c for c in cells.columns if c not in ("value", "kind")], F.when(~number, F.col("value")).alias("txt"),
-                            F.when(number, F.col("value").try_cast("double")).alias("num"))
+                            F.when(number, F.col("value").try_cast("double")).alias("num"),
+                            F.when(number, F.col("value").try_cast("long")).alias("whole"))

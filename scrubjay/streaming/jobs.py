@@ -9,7 +9,7 @@ micro-batch after a failure adds nothing.
 
 * ``stream_ingest_staff_rows``: each micro-batch is merged into the staging
   table by line_id (anti-join, then one atomic append).
-* ``stream_dataset_counts`` and ``stream_hourly_arrivals``: streaming
+* ``stream_dataset_counts``, ``stream_customer_counts`` and ``stream_hourly_arrivals``: streaming
   deduplication by line_id (state in the state store, no watermark, so no line
   is dropped for lateness) feeding a streaming aggregation in complete mode;
   each trigger overwrites the small result table.
@@ -28,7 +28,7 @@ from scrubjay.jobs.staging import STAFF_SCHEMA
 from scrubjay.session import source_key, work_path
 from scrubjay.sources.csv_text import csv_cells, csv_records, header_names, shape_report
 from scrubjay.sources.staging import merge_lines, read_staged
-from scrubjay.sources.tables import CUSTOMER, STAFF
+from scrubjay.sources.tables import CUSTOMER, STAFF, TableSpec, with_nan_as_null
 
 
 def _stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -91,12 +91,21 @@ def _overwrite_sink(path: str):
 
 def stream_dataset_counts(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Running per-dataset line and null counts over the staff line stream."""
-    table, ckpt = _paths(spark, folder, "dataset_counts")
+    return _count_lines(spark, folder, STAFF, "dataset_counts", max_files)
+
+
+def stream_customer_counts(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Running per-dataset line and null counts over the customer line stream; NaN counts as null."""
+    return _count_lines(spark, folder, CUSTOMER, "customer_counts", max_files)
+
+
+def _count_lines(spark: SparkSession, folder: str, spec: TableSpec, name: str, max_files: int | None) -> DataFrame:
+    table, ckpt = _paths(spark, folder, name)
     _disk_backed_state(spark)
-    lines = _stream(spark, folder, STAFF.table, max_files).dropDuplicates(["line_id"])
+    lines = with_nan_as_null(_stream(spark, folder, spec.table, max_files), spec).dropDuplicates(["line_id"])
     counts = lines.groupBy("dataset_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in STAFF.columns],
+        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in spec.columns],
         F.max("loaded_at").alias("last_loaded_at"))
     q = (counts.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(table))
          .option("checkpointLocation", ckpt).trigger(availableNow=True).start())

@@ -8,7 +8,8 @@ from scrubjay.functions.expressions import title_case
 from scrubjay.jobs.recipes import recipe_execution_log
 from scrubjay.jobs.refresh import refresh_changed_profiles
 from scrubjay.operators.ordered import position_in_group
-from scrubjay.plans.steps import step_problem
+from scrubjay.plans.profile import TableProfile
+from scrubjay.plans.steps import params_map, step_problem
 from scrubjay.sources.csv_text import csv_cells, csv_records, column_types, header_names, shape_report
 
 
@@ -43,7 +44,16 @@ def test_odd_csv_bodies(spark):
         0: (1, 1, "loaded"), 1: (0, 0, "loaded"), 2: (1, 2, "loaded"), 3: (1, 1, "loaded")}
     cells = csv_cells(records, names, report)
     assert {(r.upload_id, len(r.value or "")) for r in cells.collect()} == {(0, 200_000), (2, 0), (2, 1), (3, 3)}
-    assert {r.upload_id: r.inferred_type for r in column_types(cells).collect()} == {0: "text", 2: "integer", 3: "text"}
+    assert {r.upload_id: r.inferred_type for r in column_types(cells).collect()} == {0: "text", 2: "integer", 3: "integer"}
+
+
+def test_padding_around_numbers_in_csv_files(spark):
+    columns = {"spaces": [" 12 ", "7"], "tab": ["\t1.5", "2"], "wide": ["\u00a012", "7"], "endless": [" inf", "1"], "flag": [" True", "True"]}
+    body = ",".join(columns) + "\n" + "".join(",".join(line) + "\n" for line in zip(*columns.values()))
+    records = csv_records(spark.createDataFrame([(1, body)], "upload_id long, body string"))
+    names = header_names(records)
+    types = column_types(csv_cells(records, names, shape_report(records, names))).collect()
+    assert {r.column_name: r.inferred_type for r in types} == {"spaces": "integer", "tab": "float", "wide": "text", "endless": "text", "flag": "text"}
 
 
 def test_repeated_csv_names_differ_from_all_others(spark):
@@ -77,3 +87,16 @@ def test_late_lines_are_profiled(spark, tmp_path):
 def test_audit_log_is_written(spark, data_root):
     log = recipe_execution_log(spark, f"{data_root}/sf0.001")
     assert log.inputFiles() and log.count() == spark.read.parquet(f"{data_root}/sf0.001/recipe_steps.parquet").count()
+
+
+def test_parameters_must_be_one_json_object(spark):
+    texts = ['{"to": NaN}', "{}]x", "{}}x", "{} x", '{"to": "numeric"', "{}, {}", '{"to": "numeric"}', " {} ", None]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, params string")
+    read = table.select("i", params_map(F.col("params")).isNotNull().alias("ok")).orderBy("i").collect()
+    assert [r.ok for r in read] == [False] * 6 + [True] * 3
+
+
+def test_whole_numbers_beyond_double_precision_stay_distinct(spark):
+    table = spark.createDataFrame([(2**53 + i, float(i)) for i in range(10)], "id long, x double")
+    ratios = {r.column_name: r.ratio for r in TableProfile(table).id_like.collect()}
+    assert ratios == {"id": 1.0, "x": 1.0}

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from scrubjay.jobs import cells, profiling, refresh, staging, uploads
@@ -38,18 +39,21 @@ def test_drop_notes_column(spark, data_root):
     assert "notes" not in got.columns and got.count() == pd.read_parquet(f"{folder}/customer_rows.parquet").line_id.nunique()
 
 
-def test_refresh_follows_new_lines(spark, data_root):
+@pytest.mark.parametrize("table, refreshed, profiled", [
+    ("staff_rows", refresh.refresh_changed_profiles, profiling.profile_datasets),
+    ("customer_rows", refresh.refresh_changed_customer_profiles, profiling.profile_customer_datasets)])
+def test_refresh_follows_new_lines(spark, data_root, table, refreshed, profiled):
     src = os.path.join(data_root, "sf0.01")
     folder = tempfile.mkdtemp(prefix="scrubjay-refresh-")
-    staff = spark.read.parquet(f"{src}/staff_rows.parquet")
-    cut = staff.selectExpr("percentile_approx(loaded_at, 0.6)").first()[0]
-    staff.where(staff.loaded_at <= cut).write.parquet(f"{folder}/staff_rows.parquet")
-    first = refresh.refresh_changed_profiles(spark, folder)
-    assert rows_of(first.collect()) == rows_of(profiling.profile_datasets(spark, folder).collect())
-    staff.where(staff.loaded_at > cut).write.mode("append").parquet(f"{folder}/staff_rows.parquet")
-    second = refresh.refresh_changed_profiles(spark, folder)
-    assert rows_of(second.collect()) == rows_of(profiling.profile_datasets(spark, src).collect())
-    again = refresh.refresh_changed_profiles(spark, folder)
+    rows = spark.read.parquet(f"{src}/{table}.parquet")
+    cut = rows.selectExpr("percentile_approx(loaded_at, 0.6)").first()[0]
+    rows.where(rows.loaded_at <= cut).write.parquet(f"{folder}/{table}.parquet")
+    first = refreshed(spark, folder)
+    assert rows_of(first.collect()) == rows_of(profiled(spark, folder).collect())
+    rows.where(rows.loaded_at > cut).write.mode("append").parquet(f"{folder}/{table}.parquet")
+    second = refreshed(spark, folder)
+    assert rows_of(second.collect()) == rows_of(profiled(spark, src).collect())
+    again = refreshed(spark, folder)
     assert rows_of(again.collect()) == rows_of(second.collect())
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scrubjay.jobs import staging, uploads
-from scrubjay.sources.tables import STAFF, lines
+from scrubjay.sources.tables import CUSTOMER, STAFF, lines, with_nan_as_null
 from scrubjay.streaming import jobs as streams
 from tests.conftest import rows_of
 
@@ -47,6 +47,15 @@ def test_stream_counts(spark, split_folder):
     assert rows_of(got.select(*want.columns).collect()) == rows_of(want.collect())
 
 
+def test_stream_customer_counts(spark, split_folder):
+    src, folder = split_folder
+    got = streams.stream_customer_counts(spark, folder, max_files=2)
+    want = with_nan_as_null(lines(spark, src, CUSTOMER), CUSTOMER).groupBy("dataset_id").agg(
+        F.count(F.lit(1)).alias("lines"), *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in CUSTOMER.columns],
+        F.max("loaded_at").alias("last_loaded_at"))
+    assert got.columns == want.columns and rows_of(got.collect()) == rows_of(want.collect())
+
+
 def test_stream_hourly(spark, split_folder):
     src, folder = split_folder
     got = streams.stream_hourly_arrivals(spark, folder, max_files=2)
