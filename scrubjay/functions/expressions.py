@@ -168,7 +168,8 @@ def _number_words_sql(ref: str) -> str:
     step = (
         "CASE WHEN NOT s.ok THEN s "
         f"WHEN {v} IS NULL THEN " + state.format(t="s.total", c="s.cur", l="s.last", h="s.hund", o="false") + " "
-        f"WHEN {v} < 100 THEN " + state.format(t="s.total", c=f"s.cur + {v}", l="s.last", h="s.hund", o="true") + " "
+        f"WHEN {v} < 100 THEN " + state.format(t="s.total", c=f"s.cur + {v}", l="s.last", h="s.hund",
+                                                    o=f"s.cur % 100 = 0 OR (s.cur % 100 >= 20 AND s.cur % 10 = 0 AND {v} BETWEEN 1 AND 9)") + " "
         f"WHEN {v} = 100 THEN " + state.format(t="s.total", c="IF(s.cur = 0, 1L, s.cur) * 100L", l="s.last",
                                               h="true", o="NOT s.hund AND s.cur < 100") + " "
         "ELSE " + state.format(t=f"s.total + IF(s.cur = 0, 1L, s.cur) * {v}", c="0L", l=v, h="false",
@@ -186,7 +187,8 @@ def number_words(c) -> Column:
     Words split on spaces and hyphens, case ignored, ``and`` skipped.  A group
     below one thousand (optionally with ``hundred``) multiplies the following
     scale word; groups add up, with scale words in falling order.  Any other
-    word, an empty phrase, or a repeated or misordered scale word gives null.
+    word, an empty phrase, a repeated or misordered scale word, or units and tens
+    that form no number (``five twenty``) give null.
     Implemented as a fold over the word array, so it stays in the JVM; given a
     column name, the fold is sent to Spark as one SQL expression.
     """
@@ -203,7 +205,8 @@ def number_words(c) -> Column:
         return (
             F.when(~s["ok"], s)
             .when(v.isNull(), _state(s["total"], s["cur"], s["last"], s["hund"], F.lit(False), n))
-            .when(v < 100, _state(s["total"], s["cur"] + v, s["last"], s["hund"], F.lit(True), n))
+            .when(v < 100, _state(s["total"], s["cur"] + v, s["last"], s["hund"],
+                                 (s["cur"] % 100 == 0) | ((s["cur"] % 100 >= 20) & (s["cur"] % 10 == 0) & v.between(1, 9)), n))
             .when(v == 100, _state(s["total"], one * 100, s["last"], F.lit(True),
                                    ~s["hund"] & (s["cur"] < 100), n))
             .otherwise(_state(s["total"] + one * v, F.lit(0), v, F.lit(False), v < s["last"], n))

@@ -57,6 +57,9 @@ def words(v):
             return None
         x = VOCAB[w]
         if x < 100:
+            tens = cur % 100
+            if tens and not (tens >= 20 and tens % 10 == 0 and 1 <= x <= 9):
+                return None
             cur += x
         elif x == 100:
             if hund or cur >= 100:

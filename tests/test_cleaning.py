@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from scrubjay.operators import cleaning
 from scrubjay.plans.profile import TableProfile
 from scrubjay.plans.validate import validate_table
@@ -41,26 +43,27 @@ def test_fill_per_group(spark):
 
 
 def test_coerce_numeric_and_words(spark):
-    df = spark.createDataFrame([("Seventy-Two Thousand",), ("50000",), ("not_a_number",)], "salary string")
-    assert col(cleaning.coerce_type(df, "salary", "numeric"), "salary") == [72000.0, 50000.0, None]
+    readings = {" 3.5e2 ": 350.0, "Nine hundred and four": 904.0, "-17": -17.0, "12 apples": None, "": None}
+    df = spark.createDataFrame([(text,) for text in readings], "weight string")
+    assert col(cleaning.coerce_type(df, "weight", "numeric"), "weight") == list(readings.values())
 
 
 def test_coerce_datetime(spark):
-    df = spark.createDataFrame([(1, "2024-01-15"), (2, "2024-02-20"), (3, "junk")], "rid long, d string")
-    out = cleaning.coerce_type(df, "d", "datetime", order="rid")
-    assert out.schema["d"].dataType.typeName() == "timestamp_ntz"
-    assert [str(v) if v else None for v in col(out.orderBy("rid"), "d")] == ["2024-01-15 00:00:00", "2024-02-20 00:00:00", None]
+    # The first readable value sets the format: day first here, so the last two do not fit.
+    texts = ["soon", "31.12.1999", "1.2.2003", "2003.2.1", "2.31.2003"]
+    df = spark.createDataFrame(list(enumerate(texts)), "place long, due string")
+    out = cleaning.coerce_type(df, "due", "datetime", order="place").orderBy("place")
+    assert dict(out.dtypes)["due"] == "timestamp_ntz"
+    assert col(out, "due") == [None, datetime(1999, 12, 31), datetime(2003, 2, 1), None, None]
 
 
 def test_strip_and_standardize(spark):
-    df = spark.createDataFrame([("  Alice  ", "New    York")], "name string, city string")
-    out = cleaning.strip_whitespace(cleaning.strip_whitespace(df, "name"), "city").first()
-    assert (out.name, out.city) == ("Alice", "New York")
-    nums = spark.createDataFrame([(50000,), (60000,)], "salary long")
-    assert cleaning.strip_whitespace(nums, "salary").collect() == nums.collect()
-    names = spark.createDataFrame([("Alice",), ("ALICE",), ("aLiCe",)], "name string")
-    assert col(cleaning.standardize_text(names, "name", "lower"), "name") == ["alice"] * 3
-    assert cleaning.standardize_text(names, "name", "shouting").collect() == names.collect()
+    ports = spark.createDataFrame([("\tPort\u00a0 Said\n", 4), ("port said", 7), (None, 9)], "port string, berths long")
+    stripped = cleaning.strip_whitespace(ports, "port")
+    assert col(stripped, "port") == ["Port Said", "port said", None]
+    assert col(cleaning.standardize_text(stripped, "port", "lower"), "port") == ["port said", "port said", None]
+    for unchanged in (cleaning.strip_whitespace(ports, "berths"), cleaning.standardize_text(ports, "port", "backwards")):
+        assert unchanged.collect() == ports.collect()
 
 
 def test_remove_outliers(spark):

@@ -6,6 +6,7 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from scrubjay.functions import expressions as X
 
@@ -67,3 +68,9 @@ def test_date_formats(spark):
              "5 Sep 2024": "d MMM yyyy", "Feb 28, 2025": "MMM d, yyyy", "2021-02-30": None, " 2024-01-05": None,
              "TBD": None, "2021-13-45": None, "12345-01-05": None}
     assert _eval(spark, list(cases), X.first_date_format) == list(cases.values())
+
+
+def test_units_and_tens_must_form_a_number(spark):
+    phrases = {"twenty twenty": None, "five twenty": None, "one two three": None, "twenty five": 25, "nineteen hundred and six": 1906, "zero": 0}
+    for read in (X.number_words, lambda name: X.number_words(F.col(name))):
+        assert _eval(spark, phrases, read) == list(phrases.values())
