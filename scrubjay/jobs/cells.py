@@ -17,25 +17,25 @@ from scrubjay.sources.tables import CUSTOMER, STAFF, lines, with_nan_as_null
 
 def strip_whitespace_names(spark: SparkSession, folder: str) -> DataFrame:
     """Staff names trimmed, inner whitespace runs collapsed to one space."""
-    df = lines(spark, folder, STAFF)
+    df = lines(spark, folder, STAFF, ["name"])
     return df.select("line_id", strip_ws("name").alias("name_clean"))
 
 
 def lowercase_departments(spark: SparkSession, folder: str) -> DataFrame:
     """Staff departments under the full Unicode lowercase mapping."""
-    df = lines(spark, folder, STAFF)
+    df = lines(spark, folder, STAFF, ["department"])
     return df.select("line_id", F.lower("department").alias("department_lower"))
 
 
 def title_case_names(spark: SparkSession, folder: str) -> DataFrame:
     """Staff names in title case; any non-cased character starts a new word."""
-    df = lines(spark, folder, STAFF)
+    df = lines(spark, folder, STAFF, ["name"])
     return df.select("line_id", title_case("name").alias("name_title"))
 
 
 def parse_numeric_salary(spark: SparkSession, folder: str) -> DataFrame:
     """Staff salary text read as numbers: digits first, then number words."""
-    df = lines(spark, folder, STAFF)
+    df = lines(spark, folder, STAFF, ["salary"])
     return df.select("line_id", parse_numeric("salary").alias("salary_value"))
 
 
@@ -66,7 +66,7 @@ def fill_missing_hire_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def department_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Sorted distinct department values per staff dataset (its categories)."""
-    df = lines(spark, folder, STAFF)
+    df = lines(spark, folder, STAFF, ["department"])
     cats = df.select("dataset_id", "department").where(F.col("department").isNotNull()).distinct()
     numbered = position_in_group(cats, ["dataset_id"], "department", "position")
     return numbered.select("dataset_id", F.col("position").cast("int").alias("position"), F.col("department").alias("category"))
@@ -120,7 +120,7 @@ def remove_purchase_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def salary_coercion_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Per staff dataset: salaries already null, and those coercion nulls."""
-    df = lines(spark, folder, STAFF)
+    df = lines(spark, folder, STAFF, ["salary"])
     value = parse_numeric("salary")
     return df.groupBy("dataset_id").agg(
         F.count_if(F.col("salary").isNull()).alias("nulls_before"),

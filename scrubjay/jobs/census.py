@@ -25,7 +25,7 @@ def _canon(c):
 
 def salary_text_census(spark: SparkSession, folder: str) -> DataFrame:
     """How each staff salary is written (null, token, number, words, other), per dataset."""
-    df = lines(spark, folder, STAFF)
+    df = lines(spark, folder, STAFF, ["salary"])
     s = F.col("salary")
     cls = (F.when(s.isNull(), "null").when(s.isin(MISSING_TOKENS), "token").when(is_number(s), "number")
            .when(number_words(s).isNotNull(), "words").otherwise("other"))
@@ -34,7 +34,7 @@ def salary_text_census(spark: SparkSession, folder: str) -> DataFrame:
 
 def date_format_census(spark: SparkSession, folder: str) -> DataFrame:
     """Which date format each staff hire date is written in, per dataset."""
-    df = lines(spark, folder, STAFF).where(F.col("hire_date").isNotNull())
+    df = lines(spark, folder, STAFF, ["hire_date"]).where(F.col("hire_date").isNotNull())
     fmt = F.coalesce(first_date_format("hire_date", PARSE_DATE_FORMATS), F.lit("none"))
     return df.groupBy("dataset_id", fmt.alias("date_format")).agg(F.count(F.lit(1)).alias("lines"))
 
@@ -67,7 +67,7 @@ def cross_dataset_repeat_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def employee_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Employee numbers carrying two or more distinct (normalised) names in a dataset."""
-    df = lines(spark, folder, STAFF).where(F.col("employee_id").isNotNull())
+    df = lines(spark, folder, STAFF, ["employee_id", "name"]).where(F.col("employee_id").isNotNull())
     g = df.groupBy("dataset_id", "employee_id").agg(
         F.count_distinct(_canon("name")).alias("names"), F.count(F.lit(1)).alias("lines"))
     return g.where(F.col("names") >= 2)
@@ -100,7 +100,7 @@ def salary_quartiles_by_department(spark: SparkSession, folder: str) -> DataFram
 def _both_kinds(spark: SparkSession, folder: str, cols: list[str]) -> DataFrame:
     out = None
     for spec in (STAFF, CUSTOMER):
-        part = lines(spark, folder, spec).select(*cols)
+        part = lines(spark, folder, spec, [c for c in cols if c not in (spec.group, spec.key)]).select(*cols)
         out = part if out is None else out.unionByName(part)
     return out
 
