@@ -21,6 +21,10 @@ LEAF_ROWS, LEAF_SAMPLE = 1000, 8
 #: Leaves that each query searches in all trees together, as a share of one tree's leaves, and the least number.
 #: Vectors without clusters need this many for nine in ten true neighbours; clustered ones far fewer.
 SEARCHED, LEAST_LEAVES = 1.25, 12
+#: Vectors and queries that one task compares at a time; larger leaves are compared block by block.
+BLOCK_ROWS = 20_000
+#: Cosines that agree to this many decimals are ties, as rounding alone sets them apart.
+DECIMALS = 13
 
 
 class Forest:
@@ -88,18 +92,23 @@ def _best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` rows nearest to each query by exact cosine, ties to smaller ids."""
     a, b = (np.stack(x["vector"]).astype(np.float64) for x in (queries, rows))
     norms, lengths, ids = np.sqrt((b * b).sum(axis=1)), np.sqrt((a * a).sum(axis=1)), rows["id"].to_numpy()
-    twins, out, few = queries["twin"].to_numpy(), [], min(2 * k, len(b))
+    units, twins, out = (b / norms[:, None]).T, queries["twin"].to_numpy(), []
     block = max(1, 4_000_000 // len(b))
     for first in range(0, len(a), block):
-        part = a[first:first + block]
-        rough = part @ (b / norms[:, None]).T
-        at = np.argpartition(-rough, few - 1, axis=1)[:, :few]
-        # Summed number by number, so that equal vectors get equal scores.
-        exact = (b[at] * part[:, None, :]).sum(axis=2) / (norms[at] * lengths[first:first + block, None])
-        order = np.lexsort((ids[at], -exact), axis=1)[:, :k]
-        found = np.take_along_axis(at, order, 1)
-        scores = np.take_along_axis(exact, order, 1)
-        out.append(pd.DataFrame({"twin": np.repeat(twins[first:first + block], order.shape[1]), "vec": ids[found.ravel()], "score": scores.ravel()}))
+        part = a[first:first + block] / lengths[first:first + block, None]
+        rough = part @ units
+        last = np.partition(rough, -min(k, len(b)), axis=1)[:, -min(k, len(b))]
+        asked, at = np.nonzero(rough >= last[:, None] - 10.0**-DECIMALS * 2)
+        exact = np.empty(len(at))
+        for start in range(0, len(at), 50_000):
+            q, r = asked[start:start + 50_000] + first, at[start:start + 50_000]
+            # Summed number by number, so that equal vectors get equal scores.
+            exact[start:start + 50_000] = (b[r] * a[q]).sum(axis=1) / (norms[r] * lengths[q])
+        near = np.rint(exact * 10.0**DECIMALS).astype(np.int64)
+        order = np.lexsort((ids[at], -near, asked))
+        turn = np.arange(len(order)) - np.searchsorted(asked, asked[order])
+        best = order[turn < k]
+        out.append(pd.DataFrame({"twin": twins[asked[best] + first], "vec": ids[at[best]], "near": near[best], "score": exact[best]}))
     return pd.concat(out)
 
 
@@ -110,7 +119,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, id: str = "vec_id",
     double precision; ties go to the smaller id. Vectors that are null, zero or
     hold null or non-finite numbers take no part. Of equal vectors only the
     ``k + 1`` smallest ids can be among a result, so no others are searched,
-    and equal queries are searched once. Other columns are ignored.
+    and equal queries are searched once. Repeated rows count once, an empty
+    table gives an empty one, and other columns are ignored.
     """
     usable = pick(vectors, id=id, vector=vector).where(_usable(F.col("vector")) & F.col("id").isNotNull())
     usable = usable.withColumn("twin", F.xxhash64("vector"))
@@ -138,16 +148,27 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, id: str = "vec_id",
     indexed = indexed.select("id", "vector", F.explode("leaf").alias("leaf"))
     heads = rows.where("place = 1").join(asked.select("twin").distinct(), "twin")
     looked = heads.mapInPandas(routed, f"twin long, vector {kinds['vector']}, leaf array<long>")
-    looked = looked.select("twin", "vector", F.explode("leaf").alias("leaf"))
+    looked = materialize(looked, "searched-leaves").select("twin", "vector", F.explode("leaf").alias("leaf"))
+    # One row per leaf of the forest, which the sample bounds.
+    row_blocks, query_blocks = (
+        side.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name)) for side, name in ((indexed, "row_blocks"), (looked, "query_blocks"))
+    )
+    cuts = F.broadcast(materialize(row_blocks.join(query_blocks, "leaf"), "leaf-blocks"))
+    indexed = indexed.join(cuts, "leaf").select(
+        "id", "vector", "leaf", F.pmod(F.xxhash64("id"), "row_blocks").alias("row_block"), F.explode(F.expr("sequence(0, query_blocks - 1)")).alias("query_block"))
+    looked = looked.join(cuts, "leaf").select(
+        "twin", "vector", "leaf", F.pmod(F.xxhash64("twin"), "query_blocks").alias("query_block"), F.explode(F.expr("sequence(0, row_blocks - 1)")).alias("row_block"))
 
     def scored(wanted: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         if wanted.empty or stored.empty:
-            return pd.DataFrame({"twin": [], "vec": [], "score": []})
+            return pd.DataFrame({"twin": [], "vec": [], "near": [], "score": []})
         return _best(wanted, stored, k + 1)
 
-    found = looked.groupBy("leaf").cogroup(indexed.groupBy("leaf")).applyInPandas(scored, f"twin long, vec {kinds['id']}, score double")
-    best = Window.partitionBy("twin").orderBy(F.desc("score"), "vec")
-    found = found.distinct().withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
+    block = ["leaf", "row_block", "query_block"]
+    pairs = looked.groupBy(*block).cogroup(indexed.groupBy(*block))
+    found = pairs.applyInPandas(scored, f"twin long, vec {kinds['id']}, near long, score double")
+    best = Window.partitionBy("twin").orderBy(F.desc("near"), "vec")
+    found = found.dropDuplicates(["twin", "vec"]).withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
     ranked = asked.join(found, "twin").where("id != vec")
     ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy("place"))).where(F.col("rank") <= k)
     return ranked.select(F.col("id").alias("query_id"), "rank", F.col("vec").alias("vec_id"), "score")
