@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,22 +21,28 @@ from scrubjay.llm.frames import pick
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+(?:>|\Z)""", re.S)
 #: Elements whose content is never text of the page.
-HIDDEN = frozenset("script style noscript template iframe svg math title textarea select button object canvas head".split())
+HIDDEN = frozenset("script style noscript template iframe svg title textarea select button object canvas head annotation annotation-xml".split())
 #: Those that hold raw text: only their own end tag, or the end of the page, ends them.
 RAW = frozenset("script style textarea title iframe".split())
 #: Elements that run inside a block of text.
-INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr"
+                   " math mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Weight that an element gives to the text in it: positive for content.
-ELEMENTS = {"article": 8, "main": 6, "nav": -20, "header": -14, "footer": -20, "aside": -20, "form": -20, "menu": -20, "dialog": -20}
+ELEMENTS = {"article": 8, "main": 6, "h1": 1, "nav": -20, "header": -14, "footer": -20, "aside": -20, "menu": -20, "dialog": -20}
+FORM = -20
+#: Words from which on a text counts as long.
+LONG = 40
 #: The same for words in its class, id and role.
 _GOOD = re.compile(r"(?<![a-z])(?:article|content|entry|main|post|story|text)(?:body|text|content)?(?![a-z])")
 _BAD = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|notice"
     r"|pager|pagination|popup|promo\w*|recommend\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])"
 )
-#: Names that tell what a page has or lacks elsewhere, such as ``has-sidebar``.
-_ABOUT = re.compile(r"(?<![\w-])(?:has|no|with|without)[-_][\w-]*")
+#: Names that tell what a page has or lacks elsewhere, such as ``has-sidebar``, or its subject, such as ``category-social``.
+_ABOUT = re.compile(r"(?<![\w-])(?:has|no|with|without|category|tag|topic)[-_][\w-]*")
+#: Elements that an article consists of or stands beside: a form around one of them wraps the page.
+WRAPPED = frozenset("article main nav h1".split())
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
@@ -66,12 +72,14 @@ def blocks(page: str) -> list[tuple[str, float, int, int]]:
     stack: list[tuple[str, float, int]] = [("", 0.0, 0)]
     parts: list[str] = []
     linked, in_link, elements, at = 0, False, 0, 0
-    closed = _closed(page)
+    closed, still_open = _closed(page), Counter()
+    form, forms, wrappers = 0, [], {0}
 
     def flush() -> None:
         nonlocal linked
         if text := " ".join(html.unescape("".join(parts)).split()):
             found.append((text, stack[-1][1], stack[-1][2], min(linked, len(text))))
+            forms.append(form)
         parts.clear()
         linked = 0
 
@@ -94,64 +102,114 @@ def blocks(page: str) -> list[tuple[str, float, int, int]]:
             parts.append(" " if name == "br" else "")
             continue
         flush()
+        if name == "form":
+            form = 0 if mark[1] else elements + 1
+        elif name in WRAPPED:
+            wrappers.add(form)
         if mark[1]:
-            if any(name == open[0] for open in stack):
-                while stack.pop()[0] != name:
-                    pass
+            if still_open[name]:
+                closing = ""
+                while closing != name:
+                    closing = stack.pop()[0]
+                    still_open[closing] -= 1
         elif name not in VOID:
             if name == stack[-1][0] == "p" or name == stack[-1][0] == "li":
-                stack.pop()
+                still_open[stack.pop()[0]] -= 1
             # The names of html and body describe the whole page, not its text.
             names = _ABOUT.sub("", " ".join(_NAMED.findall(mark[3])).lower()) if mark[3] and name not in ("html", "body") else ""
-            weight = ELEMENTS.get(name, 0) - (20 if _BAD.search(names) else -4 if _GOOD.search(names) else 0) if names else ELEMENTS.get(name, 0)
+            # An article's own names mostly tell its subject.
+            bad = any(map(_BAD.fullmatch, names.replace('"', " ").replace("'", " ").split())) if name == "article" else _BAD.search(names)
+            weight = ELEMENTS.get(name, 0) - (20 if bad else -4 if _GOOD.search(names) else 0)
             elements += 1
             # Paragraphs belong to the element that holds them.
             parent = stack[-1][2] if name in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "blockquote", "pre") and not names else elements
-            stack.append((name, stack[-1][1] + weight, parent))
+            around = _titled(stack) if name in ("h1", "h2") and still_open["header"] else stack[-1][1]
+            stack.append((name, around + weight, parent))
+            still_open[name] += 1
     parts.append(page[at:])
     flush()
-    return found
+    return [(text, weight + (0 if own in wrappers else FORM), parent, links) for (text, weight, parent, links), own in zip(found, forms)]
+
+
+def _titled(stack: list[tuple[str, float, int]]) -> float:
+    """Weight around a heading: that of the article if it stands in the article's own header."""
+    for name, weight, _ in reversed(stack):
+        if name == "article":
+            return weight
+        if name not in ("header", "hgroup", "div"):
+            break
+    return stack[-1][1]
+
+
+def _share(found: list[tuple[str, float, int, int]]) -> float:
+    """How long the page's longest text outside boilerplate and links is, as a share of ``LONG`` words."""
+    words = (text.count(" ") + 1 for text, weight, _, linked in found if weight >= 0 and 2 * linked < len(text))
+    return min(max(words, default=LONG), LONG) / LONG
 
 
-def _score(text: str, weight: float, linked: int) -> float:
-    """The classifier: above 0 for content."""
-    words = text.count(" ") + 1
-    return weight + min(words, 40) / 10 - 1.5 - 6 * linked / len(text)
+def _score(text: str, weight: float, linked: int, share: float) -> float:
+    """The classifier: above 0 for content. What counts as a short text follows ``share``, so short pages keep theirs."""
+    return weight + min(text.count(" ") + 1, LONG) / 10 - 1.5 * share - 6 * linked / len(text)
 
 
 def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Label each node content (True) or not so that the costs of labels and of cut edges are least.
 
     A node labelled against its score costs the score's size; an edge costs its
-    weight when its ends differ. Solved by augmenting shortest paths.
+    weight when its ends differ. Solved as a maximum flow from nodes above 0 to
+    those below: each turn measures all distances once and then fills every
+    shortest path, so the time hardly grows faster than the page.
     """
-    n = len(scores)
-    source, sink = n, n + 1
-    room: list[dict[int, float]] = [{} for _ in range(n + 2)]
-    for i, score in enumerate(scores):
-        a, b = (source, i) if score > 0 else (i, sink)
-        room[a][b], room[b][a] = abs(score), 0.0
+    n, least = len(scores), 1e-9
+    supply, demand = [max(s, 0.0) for s in scores], [max(-s, 0.0) for s in scores]
+    # Edge e leads to ends[e], and e ^ 1 leads back.
+    ends, room, leaving = [], [], [[] for _ in range(n)]
     for a, b, weight in edges:
-        room[a][b] = room[a].get(b, 0.0) + weight
-        room[b][a] = room[b].get(a, 0.0) + weight
+        leaving[a].append(len(ends))
+        leaving[b].append(len(ends) + 1)
+        ends += (b, a)
+        room += (weight, weight)
     while True:
-        before, queue = {source: source}, deque([source])
-        while queue and sink not in before:
-            a = queue.popleft()
-            for b, left in room[a].items():
-                if left > 1e-9 and b not in before:
-                    before[b] = a
-                    queue.append(b)
-        if sink not in before:
-            return [i in before for i in range(n)]
-        path, b = [], sink
-        while b != source:
-            path.append((before[b], b))
-            b = before[b]
-        flow = min(room[a][b] for a, b in path)
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+        layer = sources = [i for i in range(n) if supply[i] > least]
+        distance = [-1] * n
+        for i in sources:
+            distance[i] = 0
+        far = 0
+        while layer and not any(demand[i] > least for i in layer):
+            far += 1
+            reached = []
+            for i in layer:
+                for e in leaving[i]:
+                    if room[e] > least and distance[ends[e]] < 0:
+                        distance[ends[e]] = far
+                        reached.append(ends[e])
+            layer = reached
+        if not layer:
+            return [d >= 0 for d in distance]
+        untried = [len(out) for out in leaving]
+        for source in sources:
+            path, at = [], source
+            while supply[source] > least:
+                if distance[at] == far and demand[at] > least:
+                    flow = min([supply[source], demand[at], *[room[e] for e in path]])
+                    supply[source] -= flow
+                    demand[at] -= flow
+                    for e in path:
+                        room[e] -= flow
+                        room[e ^ 1] += flow
+                    path, at = [], source
+                elif untried[at] and distance[at] < far:
+                    e = leaving[at][untried[at] - 1]
+                    if room[e] > least and distance[ends[e]] == distance[at] + 1:
+                        path.append(e)
+                        at = ends[e]
+                    else:
+                        untried[at] -= 1
+                elif path:
+                    at = ends[path.pop() ^ 1]
+                    untried[at] -= 1
+                else:
+                    break
 
 
 def main_text(page: str | None) -> str:
@@ -159,8 +217,9 @@ def main_text(page: str | None) -> str:
     found = blocks(page or "")
     # Neighbours with one parent and one leaning act as one node with their summed score.
     groups: list[list] = []
+    share = _share(found)
     for text, weight, parent, linked in found:
-        score = _score(text, weight, linked)
+        score = _score(text, weight, linked, share)
         if groups and groups[-1][1] == parent and (groups[-1][0] > 0) == (score > 0):
             groups[-1][0] += score
             groups[-1][2].append(text)
@@ -169,7 +228,7 @@ def main_text(page: str | None) -> str:
     edges, last = [], {}
     for i, (_, parent, _) in enumerate(groups):
         if i:
-            edges.append((i - 1, i, 0.5))
+            edges.append((i - 1, i, 0.5 * share))
         if parent in last:
             edges.append((last[parent], i, 4.0))
         last[parent] = i

@@ -237,6 +237,28 @@ def test_articles_stay_on_pages_with_odd_openings(start):
     assert html_text.main_text(page) == prose(1, 60)
 
 
+LINE = prose(2, 30)
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<body><form action=x><nav><a href=/>Home</a></nav><div><h1>Title</h1><p>{LINE}</div><footer>us</footer></form>", f"Title\n{LINE}"),
+    (f'<article class="post category-social-media"><p>{LINE}</article>', LINE),
+    ("<body><h1>Hello</h1><p>A short text.</p></body>", "Hello\nA short text."),
+    (f"<p>{LINE} where <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds", f"{LINE} where x=2 holds"),
+    (f"<article><header><h1>Title</h1><p>By us</p></header><p>{LINE}</article>", f"Title\n{LINE}"),
+    (f"<article><p>{LINE}</article><form><h3>Join</h3><p>{LINE}</form>", LINE),
+    (f'<article><p>{LINE}</article><article class="comment"><p>{LINE}</article>', LINE),
+])
+def test_articles_are_told_from_what_surrounds_them(page, text):
+    assert html_text.main_text(page) == text
+
+
+def test_pages_of_many_blocks_keep_every_paragraph():
+    lines = [prose(i, 12 + i % 20) for i in range(16_000)]
+    page = "<nav>menu</nav>" + "".join(f"<div><p>{line}</p><a href=x>more</a></div>" for line in lines)
+    assert html_text.main_text(f"<main>{page}</main>").split("\n")[::2] == lines
+
+
 def test_minimum_cut_matches_trying_all_labels():
     draw = random.Random(8)
     for _ in range(30):
@@ -263,6 +285,14 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 300 and {r.query_id for r in found} == set(range(0, 600, 10))
 
 
+def test_ties_between_vectors_go_to_smaller_ids(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 7)
+    rows = [(i, [i * x for x in (0.3, -1.7, 0.9)]) for i in range(1, 41)]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id").isin(3, 20)).collect()
+    assert {(r.query_id, r["rank"], r.vec_id) for r in found} == {
+        (q, i + 1, vec) for q, near in ((3, [1, 2, 4, 5, 6]), (20, [1, 2, 3, 4, 5])) for i, vec in enumerate(near)}
+
+
 def test_shards_are_balanced_and_mostly_stay(spark, docs):
     rows = sharding.assign_shards(docs, shards=7).collect()
     slots: dict[int, set] = {}
