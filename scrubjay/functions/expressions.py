@@ -59,6 +59,9 @@ _DATE_SHAPES = {
     "MMM d, yyyy": rf"^{_MONTHS} {_D}, {_Y}$",
 }
 
+# An ISO date and a time of day without a zone, to the microsecond at most.
+DATE_TIME_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}[ T]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d{1,6})?)?\z"
+
 # Order used when coercing a column: month first when ambiguous.
 PARSE_DATE_FORMATS = [
     "yyyy-M-d", "M-d-yyyy", "d-M-yyyy", "yyyy/M/d", "M/d/yyyy", "d/M/yyyy",
@@ -132,6 +135,14 @@ def to_number(c) -> Column:
     return F.when(c.rlike(NUMBER_PATTERN), core.try_cast("double"))
 
 
+def to_whole_number(c) -> Column:
+    """The text's value as a long when it is a whole number that a long holds exactly, else null."""
+    c = col_of(c)
+    value = to_number(c)
+    digits = F.when(c.rlike(r"^\s*[+-]?\d+\s*$"), F.regexp_replace(c, r"\s+", "").try_cast("long"))
+    return F.coalesce(digits, F.when((value == F.floor(value)) & (F.abs(value) < 2**53), value.cast("long")))
+
+
 def number_text(v: Column) -> Column:
     """A double as text, whole numbers without a fraction (``48000``)."""
     whole = (v == F.floor(v)) & (F.abs(v) < 9e18)
@@ -313,6 +324,12 @@ def parse_date_by(name: str, fmt_name: str) -> Column:
     return F.expr(f"CAST(CASE {body} END AS TIMESTAMP_NTZ)")
 
 
+def parse_wall_time(c) -> Column:
+    """An ISO date with a time of day (see DATE_TIME_PATTERN) as written, whatever the session zone; else null."""
+    c = col_of(c)
+    return F.when(c.rlike(DATE_TIME_PATTERN), c.try_cast("timestamp_ntz"))
+
+
 def first_date_format(c, formats=PARSE_DATE_FORMATS) -> Column:
     """The first format in ``formats`` that reads the text, or null."""
     if isinstance(c, str):

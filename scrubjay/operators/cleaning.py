@@ -18,7 +18,7 @@ from pyspark.sql.types import DateType, DoubleType, FloatType, IntegralType, Str
 
 from scrubjay.functions.expressions import (
     PARSE_DATE_FORMATS, first_date_format, from_wall_micros, number_words, parse_date, parse_date_by, parse_numeric,
-    strip_ws, title_case, to_number, wall_micros,
+    parse_wall_time, strip_ws, title_case, to_number, to_whole_number, wall_micros,
 )
 from scrubjay.operators.common import attach, has_column, is_numeric, is_text, ref
 from scrubjay.operators.quantiles import exact_quantiles
@@ -28,6 +28,9 @@ TOOLS = (
     "remove_outliers", "fill_missing", "drop_column",
 )
 
+#: Marks columns of dates with a time of day, beside the date formats.
+DATE_TIME = "date and time"
+
 
 def _replace(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Replace one column in place, keeping order and field metadata."""
@@ -70,21 +73,26 @@ def coerce_numeric(df: DataFrame, column: str) -> DataFrame:
     """Text to numbers (digits first, then English number words); failures null.
 
     The result is a long column when every parsed value is a whole number that
-    fits, else a double column.
+    fits, else a double column; finding out takes one pass over the column.
     """
     if not has_column(df, column):
         return df
     if is_numeric(df, column):
         return df
+    if not is_text(df, column):
+        return _replace(df, column, F.lit(None).cast("double"))
     value = F.coalesce(to_number(ref(column)), number_words(column).cast("double"))
-    return _replace(df, column, value)
+    whole = F.coalesce(to_whole_number(ref(column)), number_words(column))
+    numbers = df.select(value.alias("value"), whole.alias("whole")).agg(F.count("value").alias("all"), F.count("whole").alias("whole")).first()
+    return _replace(df, column, whole if numbers["all"] and numbers["all"] == numbers["whole"] else value)
 
 
 def coerce_datetime(df: DataFrame, column: str, fmt: str | None = None, by: Sequence[str] = (), order: str | None = None) -> DataFrame:
     """Text to timestamps with one format per group, guessed from its first value.
 
-    The format is the first of PARSE_DATE_FORMATS that reads the group's
-    earliest readable value (by ``order``), unless ``fmt`` is given.
+    The format is the first of PARSE_DATE_FORMATS, or else an ISO date with a
+    time of day, that reads the group's earliest readable value (by ``order``),
+    unless ``fmt`` is given. Times are kept as written in any session zone.
     """
     if not has_column(df, column) or isinstance(df.schema[column].dataType, TimestampNTZType):
         return df
@@ -92,7 +100,7 @@ def coerce_datetime(df: DataFrame, column: str, fmt: str | None = None, by: Sequ
         return df
     if fmt is not None:
         return _replace(df, column, parse_date(ref(column), fmt))
-    guess = first_date_format(column, PARSE_DATE_FORMATS)
+    guess = F.coalesce(first_date_format(column, PARSE_DATE_FORMATS), F.when(parse_wall_time(column).isNotNull(), DATE_TIME))
     ordering = ref(order) if order else F.monotonically_increasing_id()
     keys = list(by) or []
     probe = df.select(*[ref(k) for k in keys], guess.alias("__fmt"), ordering.alias("__ord"))
@@ -100,7 +108,8 @@ def coerce_datetime(df: DataFrame, column: str, fmt: str | None = None, by: Sequ
     fmts = (probe.groupBy(*keys).agg(F.min_by("__fmt", "__ord").alias("__fmt")) if keys
             else probe.agg(F.min_by("__fmt", "__ord").alias("__fmt")))
     out = attach(df, fmts, keys)
-    return _replace(out, column, parse_date_by(column, "__fmt")).drop("__fmt")
+    value = F.when(F.col("__fmt") == DATE_TIME, parse_wall_time(column)).otherwise(parse_date_by(column, "__fmt"))
+    return _replace(out, column, value).drop("__fmt")
 
 
 def coerce_category(df: DataFrame, column: str) -> DataFrame:

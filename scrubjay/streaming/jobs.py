@@ -27,7 +27,7 @@ from pyspark.sql.utils import AnalysisException
 from scrubjay.jobs.staging import STAFF_SCHEMA
 from scrubjay.session import source_key, work_path
 from scrubjay.sources.csv_text import csv_cells, csv_records, header_names, shape_report
-from scrubjay.sources.staging import merge_lines, read_staged
+from scrubjay.sources.staging import merge_lines, only_groups, read_staged
 from scrubjay.sources.tables import CUSTOMER, STAFF, TableSpec, with_nan_as_null
 
 
@@ -143,7 +143,7 @@ def stream_load_csv_uploads(spark: SparkSession, folder: str, max_files: int | N
         seen = None
         for path, schema in ((cells_path, CELLS_SCHEMA), (quarantine, "upload_id long")):
             try:
-                ids = s.read.schema(schema).parquet(path).select("upload_id").distinct()
+                ids = only_groups(s.read.schema(schema).parquet(path), batch, "upload_id").select("upload_id").distinct()
             except AnalysisException:
                 continue
             seen = ids if seen is None else seen.unionByName(ids)

@@ -48,6 +48,27 @@ def test_coerce_numeric_and_words(spark):
     assert col(cleaning.coerce_type(df, "weight", "numeric"), "weight") == list(readings.values())
 
 
+def test_whole_numbers_stay_exact(spark):
+    df = spark.createDataFrame([("9007199254740993",), (" 12.0",), ("six",), ("none",), (None,)], "n string")
+    out = cleaning.coerce_type(df, "n", "numeric")
+    assert out.dtypes == [("n", "bigint")] and col(out, "n") == [9007199254740993, 12, 6, None, None]
+    assert cleaning.coerce_type(df.where("n = 'none'"), "n", "numeric").dtypes == [("n", "double")]
+
+
+def test_times_of_day_are_kept_in_any_zone(spark):
+    # The clocks of New York skip the hour from 2 to 3 on this day.
+    texts = ["2024-03-10 02:30:00", "2024-03-10T23:59:59.25", "2024-03-10", "2024-13-10 02:30:00", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "place long, seen string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/New_York", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            out = cleaning.coerce_type(df, "seen", "datetime", order="place").orderBy("place")
+            assert col(out, "seen") == [datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 23, 59, 59, 250000), None, None, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_coerce_datetime(spark):
     # The first readable value sets the format: day first here, so the last two do not fit.
     texts = ["soon", "31.12.1999", "1.2.2003", "2003.2.1", "2.31.2003"]

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from scrubjay.sources.csv_files import read_csv, write_csv
+from scrubjay.sources.csv_files import read_csv, unique_names, write_csv
 
 # A made-up file: padding, a quoted comma and line break, tokens, a short line.
 BODY = 'id,name,score,ok\n1,"  Ann, ""A"" ",1.5,true\n2,"two\nlines",N/A,FALSE\n\n3,Bob\n'
@@ -46,6 +46,28 @@ def test_types_hold_over_all_files(spark):
     assert sorted(r.x for r in df.collect()) == [1.0, 2.5]
 
 
+def test_repeated_and_empty_names_are_changed(spark):
+    assert unique_names(["a", "a", "a.1", "A", None]) == ["a", "a.2", "a.1", "A.3", "Unnamed: 4"]
+    files = {"a.csv": "n,n,,N\n1,2,3,4\n", "b.csv": "n,n,,N\n5,6,7,\n"}
+    df = read_csv(spark, made(files))
+    assert df.columns[1:] == ["n", "n.1", "Unnamed: 2", "N.2"]
+    assert sorted(tuple(r)[1:] for r in df.collect()) == [(1, 2, 3, 4), (5, 6, 7, None)]
+    with pytest.raises(ValueError, match="different headers"):
+        read_csv(spark, made({**files, "c.csv": "n,,n,N\n8,8,8,8\n"}))
+
+
+def test_files_without_quoted_line_breaks_can_be_split(spark):
+    folder = made({"a.csv": "x,y\n" + "".join(f"{i},word{i}\n" for i in range(3000))})
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 5000)
+    try:
+        df = read_csv(spark, folder, multi_line=False)
+        assert df.rdd.getNumPartitions() > 1
+        assert [r.x for r in df.orderBy("_row_id").collect()] == list(range(3000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_differing_headers_and_long_lines_are_refused(spark):
     with pytest.raises(Exception, match="(?i)header"):
         read_csv(spark, made({"a.csv": "x,y\n1,a\n", "b.csv": "y,x\nb,2\n"})).collect()
