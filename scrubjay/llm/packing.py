@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -23,8 +24,8 @@ END_ID = 1
 REMEMBERED_WORDS = 300_000
 #: Longer words seldom come again and are forgotten with their texts.
 REMEMBERED_LENGTH = 11
-#: Texts that are split into words at a time.
-TEXTS = 200
+#: Characters of texts that are split into words at a time, about. Each new word is encoded once for all of them.
+CHARACTERS = 4_000_000
 #: A run of Latin letters, then a run of ASCII punctuation without the apostrophe: one pre-token each.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
 
@@ -41,6 +42,12 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        # Plain parts are normalized and lone pre-tokens already; without those steps they take half the time.
+        parts = json.loads(definition)
+        parts["normalizer"] = None
+        parts["pre_tokenizer"]["pretokenizers"][0] = {"type": "WhitespaceSplit"}
+        self.parts = Tokenizer.from_str(json.dumps(parts))
+        self.parts.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[id for token, id in vocabulary.items() if token.endswith("</w>")]] = True
@@ -64,13 +71,13 @@ class WordEncoder:
         single = list({part for parts in plain.values() for part in parts} - self.known.keys())
         for at in range(0, len(single), 50_000):  # one text; a token that ends a word also ends its ids
             block = single[at:at + 50_000]
-            ids = np.array(self.tokenizer.encode(" ".join(block), add_special_tokens=False).ids, "<u4")
+            ids = np.array(self.parts.encode_batch_fast([" ".join(block)], add_special_tokens=False)[0].ids, "<u4")
             ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
             data = ids.tobytes()
             self.known.update(zip(block, (data[a:b] for a, b in zip([0, *ends], ends)), strict=True))
         self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in plain.items())
         other = list(words - plain.keys())
-        for word, found in zip(other, self.tokenizer.encode_batch(other, add_special_tokens=False)):
+        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
 
 
@@ -95,8 +102,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id: str = "doc_id", text:
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(definition.value)
         for batch in batches:
-            for first in range(0, len(batch), TEXTS):
-                part = batch.iloc[first:first + TEXTS]
+            for _, part in batch.groupby(batch["text"].str.len().fillna(0).cumsum() // CHARACTERS):
                 out = []
                 for key, data in zip(part["id"], encoder.encode(part["text"].tolist())):
                     data += end
