@@ -74,7 +74,9 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame, id: str = "doc_id", text:
     for row in counts if share else []:
         weights[row.bucket] = math.log((row.good + SMOOTHING) / (share * row.raw + SMOOTHING))
     scores = grams.where(~F.col("counted")).select(_mean_weight(weights).alias("score"))
-    threshold = scores.agg(F.percentile_approx("score", BELOW_THRESHOLD, 10000)).first()[0] or 0.0
+    held, lowest = scores.agg(F.count("score"), F.percentile_approx("score", BELOW_THRESHOLD, 10000)).first()
+    # The fewer documents are held out, the less they say how low a good one can score.
+    threshold = lowest - abs(lowest) / math.sqrt(held) if held else 0.0
     # A little lower, as weights are rounded before use.
     return [w - threshold + 1e-4 for w in weights] if share else weights
 
