@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,9 +12,10 @@ from scrubjay.functions.expressions import parse_numeric
 from scrubjay.jobs.uploads import parsed_uploads
 from scrubjay.operators.ordered import previous_in_group
 from scrubjay.plans.validate import null_cells
+from scrubjay.session import materialize
 from scrubjay.sources.csv_text import column_types, csv_cells
 from scrubjay.sources.staging import stage_lines
-from scrubjay.sources.tables import CUSTOMER, STAFF, TableSpec, read_table
+from scrubjay.sources.tables import CUSTOMER, STAFF, TableSpec, read_table, with_missing_as_null
 
 
 def _months(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
@@ -37,32 +39,57 @@ def monthly_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
     return months.withColumn("previous_missing_pct", before)
 
 
+def changed_records(lines: DataFrame, sides: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(pair, record_id, change, changed_columns): records that differ between two versions of a file.
+
+    ``lines``: dataset_id, record_id and ``columns`` as text. ``sides``: dataset_id, the ``pair`` it is
+    compared in and whether it is the ``newer`` one. Equal lines of both versions meet first, so only
+    records with a line that one version lacks are looked into.
+    """
+    keys = ["pair", "record_id"]
+    found = lines.join(sides, "dataset_id").groupBy(*keys, *columns).agg(
+        F.bool_or("newer").alias("new"), F.bool_or(~F.col("newer")).alias("old"))
+    found = materialize(found, "record-lines")
+    line = F.struct(*columns)
+    records = found.groupBy(*keys).agg(
+        F.count_if("new").alias("news"), F.count_if("old").alias("olds"),
+        F.max(F.when(~F.col("old"), line)).alias("added"), F.max(F.when(~F.col("new"), line)).alias("dropped"))
+    records = materialize(records.where("added is not null or dropped is not null"), "record-changes")
+    none = F.array().cast("array<string>")
+    one_sided = records.where("news = 0 or olds = 0").select(*keys, F.when(F.col("olds") == 0, "added").otherwise("removed").alias("change"), none.alias("changed_columns"))
+
+    # One line on each side is compared directly, several by the set of values of each column.
+    differs = F.array_compact(F.array(*[F.when(~F.col(f"added.{c}").eqNullSafe(F.col(f"dropped.{c}")), F.lit(c)) for c in columns]))
+    single = records.where("news = 1 and olds = 1").select(*keys, differs.alias("changed_columns"))
+    several = records.where("news > 0 and olds > 0 and news + olds > 2").select(*keys)
+    cells = F.array(*[F.struct(F.lit(i).alias("pos"), F.col(c).alias("value")) for i, c in enumerate(columns)])
+    values = found.join(several, keys).select(*keys, "new", "old", F.inline(cells)).groupBy(*keys, "pos", "value").agg(
+        F.bool_or("new").alias("new"), F.bool_or("old").alias("old"))
+    several = values.where("new != old").groupBy(*keys).agg(F.array_sort(F.collect_set("pos")).alias("differs"))
+    several = several.select(*keys, F.transform("differs", lambda i: F.get(F.array(*[F.lit(c) for c in columns]), i)).alias("changed_columns"))
+    changed = single.where(F.size("changed_columns") > 0).unionByName(several)
+    return one_sided.unionByName(changed.select(*keys, F.lit("changed").alias("change"), "changed_columns"))
+
+
 def reupload_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Records added, removed or changed since the previous upload of the same file."""
     datasets = read_table(spark, folder, "datasets").where(F.col("kind").isin(STAFF.kind, CUSTOMER.kind))
     datasets = datasets.select("kind", "file_name", "dataset_id", F.struct("uploaded_at", "dataset_id").alias("place"))
     pairs = previous_in_group(datasets, ["kind", "file_name"], "place", "dataset_id", "previous_dataset_id").where("previous_dataset_id is not null")
+    pairs = materialize(pairs.select("kind", F.col("dataset_id").alias("pair"), "previous_dataset_id"), "upload-pairs")
     # Every line counts for the comparison with the version before and for that with the version after.
-    sides = pairs.select("kind", "previous_dataset_id", F.col("dataset_id").alias("pair"), F.inline(F.array(
-        F.struct(F.col("dataset_id").alias("dataset_id"), F.lit(True).alias("newer")),
+    sides = pairs.select("kind", "pair", F.inline(F.array(
+        F.struct(F.col("pair").alias("dataset_id"), F.lit(True).alias("newer")),
         F.struct(F.col("previous_dataset_id").alias("dataset_id"), F.lit(False).alias("newer")))))
 
     def changes(spec: TableSpec) -> DataFrame:
         record, *others = spec.columns
-        lines = stage_lines(read_table(spark, folder, spec.table), spec).where(F.col(record).isNotNull())
-        cells = F.array(*[F.struct(F.lit(i).alias("pos"), F.col(c).cast("string").alias("value")) for i, c in enumerate(others)])
-        cells = lines.select("dataset_id", F.col(record).alias("record_id"), F.inline(cells)).distinct()
-        cells = cells.join(sides.where(F.col("kind") == spec.kind), "dataset_id")
-        keys = ["kind", "pair", "previous_dataset_id", "record_id"]
-        values = cells.groupBy(*keys, "pos", "value").agg(F.bool_or("newer").alias("new"), F.bool_or(~F.col("newer")).alias("old"))
-        records = values.groupBy(*keys).agg(
-            F.bool_or("new").alias("new"), F.bool_or("old").alias("old"), F.array_sort(F.collect_set(F.when(F.col("new") != F.col("old"), F.col("pos")))).alias("differs"))
-        names = F.transform("differs", lambda i: F.get(F.array(*[F.lit(c) for c in others]), i))
-        both = F.col("new") & F.col("old")
-        return records.where(F.size("differs") > 0).select(
-            "kind", F.col("pair").alias("dataset_id"), "previous_dataset_id", F.col("record_id").cast("long").alias("record_id"),
-            F.when(both, "changed").when(F.col("new"), "added").otherwise("removed").alias("change"),
-            F.when(both, names).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
+        # A line that was delivered twice adds no value to its record.
+        lines = with_missing_as_null(read_table(spark, folder, spec.table), spec).where(F.col(record).isNotNull())
+        lines = lines.select("dataset_id", F.col(record).cast("long").alias("record_id"), *[F.col(c).cast("string").alias(c) for c in others])
+        records = changed_records(lines, sides.where(F.col("kind") == spec.kind).drop("kind"), others)
+        return records.join(pairs, "pair").select(
+            "kind", F.col("pair").alias("dataset_id"), "previous_dataset_id", "record_id", "change", "changed_columns")
 
     return reduce(DataFrame.unionByName, map(changes, (STAFF, CUSTOMER)))
 

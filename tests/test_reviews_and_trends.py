@@ -107,6 +107,19 @@ def test_reupload_changes(spark, data_root):
     assert want and rows_of(trends.reupload_changes(spark, folder).collect()) == rows_of(want)
 
 
+def test_changed_records_compare_equal_lines_once(spark):
+    """Equal lines of both versions are matched whole; several lines of a record by the values of each column."""
+    lines = [(1, 1, "a", "x"), (2, 1, "a", "x"), (2, 1, "a", "x"),                      # unchanged, repeated
+             (1, 2, "a", None), (2, 2, "a", "y"),                                       # one line, one column
+             (1, 3, "a", "x"), (1, 3, "b", "y"), (2, 3, "a", "y"), (2, 3, "b", "x"),    # other lines, same values
+             (1, 4, "a", "x"), (1, 4, "b", "x"), (2, 4, "a", "x"),                      # a value less
+             (1, 5, None, None), (2, 6, None, None)]
+    lines = spark.createDataFrame(lines, "dataset_id long, record_id long, v string, w string")
+    sides = spark.createDataFrame([(1, 2, False), (2, 2, True)], "dataset_id long, pair long, newer boolean")
+    found = {(r.record_id, r.change, tuple(r.changed_columns)) for r in trends.changed_records(lines, sides, ["v", "w"]).collect()}
+    assert found == {(2, "changed", ("w",)), (4, "changed", ("v",)), (5, "removed", ()), (6, "added", ())}
+
+
 def test_approval_sheet_links_every_issue_to_a_step(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     sheet = review.recipe_approval_sheet(spark, folder).collect()
