@@ -7,10 +7,12 @@ import random
 
 import duckdb
 import pandas as pd
+from pyspark.sql import functions as F
 
 from scrubjay.jobs import profiling
 from scrubjay.operators.ordered import in_slices
 from scrubjay.operators.quantiles import approx_quantiles, exact_quantiles
+from scrubjay.plans.apply import _named
 
 
 def test_exact_quantiles_hot_group(spark):
@@ -61,3 +63,8 @@ def test_profile_shuffles_do_not_grow_with_width(spark):
         return plan.count("Exchange")
 
     assert exchanges(2) == exchanges(12)
+
+
+def test_a_named_value_is_worked_out_once(spark):
+    same = _named(F.rand(), lambda v: F.struct(v.alias("a"), v.alias("b")))
+    assert spark.range(20).select(same.alias("s")).where("s.a != s.b").isEmpty()
