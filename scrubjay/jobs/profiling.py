@@ -174,13 +174,18 @@ def approx_purchase_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """HyperLogLog++ distinct counts per staff dataset and column (rsd 1%)."""
+    """HyperLogLog distinct counts per staff dataset and column (standard error below 1%).
+
+    The sketches grow with the values they hold, so many small datasets take little memory.
+    """
     df = lines(spark, folder, STAFF)
     cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"), F.lit(i).alias("pos"))
              for i, c in enumerate(STAFF.columns)]
     long = df.select("dataset_id", F.inline(F.array(*cells)))
+    # A sketch passes over empty text, so every value gets a first character.
+    value = F.concat(F.lit("="), "v")
     agg = long.groupBy("dataset_id", "pos", "column_name").agg(
-        F.count("v").alias("non_null"), F.approx_count_distinct("v", 0.01).alias("approx_distinct"))
+        F.count("v").alias("non_null"), F.hll_sketch_estimate(F.hll_sketch_agg(value, 14)).alias("approx_distinct"))
     return agg.select("dataset_id", "column_name", "non_null",
                       F.least(F.col("approx_distinct"), F.col("non_null")).alias("approx_distinct"))
 

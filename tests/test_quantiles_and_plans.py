@@ -65,6 +65,23 @@ def test_profile_shuffles_do_not_grow_with_width(spark):
     assert exchanges(2) == exchanges(12)
 
 
+def _staff(spark, folder, rows):
+    """A folder whose staff table holds ``rows`` of dataset, line and name."""
+    df = spark.createDataFrame(rows, "dataset_id long, line_id long, name string")
+    df.selectExpr("dataset_id", "line_id", "timestamp_ntz'2026-01-01' loaded_at", "line_id employee_id", "name", "'' department",
+                  "cast(null as string) salary", "name hire_date").write.parquet(f"{folder}/staff_rows.parquet")
+    return str(folder)
+
+
+def test_distinct_counts_use_sketches_that_grow_with_their_values(spark, tmp_path):
+    folder = _staff(spark, tmp_path, [(1, i, str(i % 3000)) for i in range(9000)] + [(2, 10_000 + i, "") for i in range(3)])
+    counts = profiling.approx_distinct_counts(spark, folder)
+    assert "hll_sketch_agg" in counts._jdf.queryExecution().toString()
+    found = {(r.dataset_id, r.column_name): (r.non_null, r.approx_distinct) for r in counts.collect()}
+    assert found[1, "name"][0] == 9000 and abs(found[1, "name"][1] - 3000) <= 150
+    assert found[2, "name"] == found[2, "department"] == (3, 1) and found[1, "salary"] == (0, 0)
+
+
 def test_a_named_value_is_worked_out_once(spark):
     same = _named(F.rand(), lambda v: F.struct(v.alias("a"), v.alias("b")))
     assert spark.range(20).select(same.alias("s")).where("s.a != s.b").isEmpty()
