@@ -48,6 +48,9 @@ CUSTOMER = TableSpec(
     numeric=("customer_id", "rating", "purchase_amount"),
 )
 
+#: Lines of a dataset that are kept together, by their line_id.
+NEIGHBOURS = 100_000
+
 SPECS = {"staff": STAFF, "customer": CUSTOMER}
 
 
@@ -61,9 +64,14 @@ def lines(spark: SparkSession, folder: str, spec: TableSpec, columns: Sequence[s
 
     Redelivered lines are identical copies, so ``distinct`` drops them without a
     sort.  With ``columns``, only dataset_id, line_id and these are read.
+
+    Up to ``NEIGHBOURS`` lines that follow each other in a dataset share a
+    partition, so that counts per dataset are nearly complete before a shuffle.
     """
     df = read_table(spark, folder, spec.table)
-    return (df if columns is None else df.select(spec.group, spec.key, *columns)).distinct()
+    df = df if columns is None else df.select(spec.group, spec.key, *columns)
+    near = df.withColumn("__near", F.floor(F.col(spec.key) / NEIGHBOURS)).repartition(spec.group, "__near")
+    return near.distinct().drop("__near")
 
 
 def with_missing_as_null(df: DataFrame, spec: TableSpec) -> DataFrame:

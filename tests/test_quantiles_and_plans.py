@@ -13,6 +13,7 @@ from scrubjay.jobs import profiling
 from scrubjay.operators.ordered import in_slices
 from scrubjay.operators.quantiles import approx_quantiles, exact_quantiles
 from scrubjay.plans.apply import _named
+from scrubjay.sources.tables import STAFF, lines
 
 
 def test_exact_quantiles_hot_group(spark):
@@ -73,6 +74,18 @@ def _staff(spark, folder, rows):
     return str(folder)
 
 
+def test_lines_of_a_dataset_stay_together(spark, tmp_path):
+    folder = _staff(spark, tmp_path, [(d, 1000 * d + i // 2, "x") for d in range(5) for i in range(80)])
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        places = lines(spark, folder, STAFF).withColumn("place", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(places) == 5 * 40 and len({(r.dataset_id, r.place) for r in places}) == 5
+
+
 def test_distinct_counts_use_sketches_that_grow_with_their_values(spark, tmp_path):
     folder = _staff(spark, tmp_path, [(1, i, str(i % 3000)) for i in range(9000)] + [(2, 10_000 + i, "") for i in range(3)])
     counts = profiling.approx_distinct_counts(spark, folder)
