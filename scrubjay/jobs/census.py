@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrubjay.functions.expressions import (
@@ -39,21 +39,15 @@ def date_format_census(spark: SparkSession, folder: str) -> DataFrame:
     return df.groupBy("dataset_id", fmt.alias("date_format")).agg(F.count(F.lit(1)).alias("lines"))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    cond = [left[k].eqNullSafe(right[k]) for k in keys]
-    return left.join(right, cond).select(left["*"], *[c for c in right.columns if c not in keys])
-
-
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Staff lines equal once names and departments are normalised, written differently."""
     df = lines(spark, folder, STAFF)
-    norm = df.select("dataset_id", "line_id", "employee_id", "salary", "hire_date",
-                     _canon("name").alias("n_name"), _canon("department").alias("n_dept"),
-                     F.struct(*STAFF.columns).alias("written"))
-    keys = ["dataset_id", "employee_id", "salary", "hire_date", "n_name", "n_dept"]
-    groups = norm.groupBy(*keys).agg(F.count_distinct("written").alias("__forms"), F.min("line_id").alias("group_key"))
-    groups = groups.where(F.col("__forms") >= 2).drop("__forms")
-    return _null_safe_join(norm, groups, keys).select("dataset_id", "line_id", "group_key")
+    # The other columns are part of the normal form as written, so only these two can differ in a group.
+    written = F.struct("name", "department")
+    group = Window.partitionBy("dataset_id", "employee_id", "salary", "hire_date", _canon("name"), _canon("department"))
+    found = df.select("dataset_id", "line_id", F.min("line_id").over(group).alias("group_key"),
+                      F.min(written).over(group).alias("least"), F.max(written).over(group).alias("most"))
+    return found.where(~F.col("least").eqNullSafe(F.col("most"))).select("dataset_id", "line_id", "group_key")
 
 
 def cross_dataset_repeat_records(spark: SparkSession, folder: str) -> DataFrame:
