@@ -12,6 +12,7 @@ from scrubjay.functions.expressions import (
 from scrubjay.operators import cleaning
 from scrubjay.operators.common import attach
 from scrubjay.operators.ordered import position_in_group
+from scrubjay.session import materialize
 from scrubjay.sources.tables import CUSTOMER, STAFF, lines, with_nan_as_null
 
 
@@ -59,7 +60,8 @@ def parse_hire_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_missing_hire_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Staff hire dates, those missing or unreadable filled with the median date of their dataset."""
-    dates = parse_hire_dates(spark, folder).withColumn("hire_filled", F.col("hire_ts"))
+    # Stored, as the median mentions the date many times and would read the text anew for each.
+    dates = materialize(parse_hire_dates(spark, folder), "hire-dates").withColumn("hire_filled", F.col("hire_ts"))
     filled = cleaning.fill_missing(dates, "hire_filled", "median", by=["dataset_id"])
     return filled.select("dataset_id", "line_id", "hire_filled", (F.col("hire_ts").isNull() & F.col("hire_filled").isNotNull()).alias("filled"))
 
