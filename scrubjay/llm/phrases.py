@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +36,10 @@ COVERED_PERCENT = 100
 TOP = 2000
 UNKNOWN_LANGUAGE = "und"
 
-#: Bytes of text hashed at once, more only where a piece of text is longer.
-BLOCK = 2**21
+#: Bytes of text hashed at once, more only where a piece of text is longer. A task needs about a hundred times as much memory.
+BLOCK = 2**19
+#: Bytes of text taken out of a batch at once, more only where one text is longer.
+SLICE = 8 * BLOCK
 
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _BREAKS, _SPACES = np.zeros(256, bool), np.zeros(256, bool)
@@ -92,6 +95,13 @@ def _blocks(batch: pa.RecordBatch, bytes_: _Polynomial) -> Iterator[_Block]:
 
     Blocks end where a piece of text ends, so no phrase is cut.
     """
+    part = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False), dtype=np.int64) // SLICE
+    _, first, rows = np.unique(part, return_index=True, return_counts=True)
+    for start, count in zip(first.tolist(), rows.tolist()):
+        yield from _slice_blocks(batch.slice(start, count), bytes_)
+
+
+def _slice_blocks(batch: pa.RecordBatch, bytes_: _Polynomial) -> Iterator[_Block]:
     texts = batch["text"].to_pylist()
     ends = np.cumsum([len(text) + 1 for text in texts])
     languages = batch["language"].to_numpy(zero_copy_only=False).view(np.uint64)
@@ -119,6 +129,15 @@ def _runs(block: _Block, size: int, words: _Polynomial) -> tuple[np.ndarray, np.
     return first, _mixed(words.stretches(block.hashes, first, first + size) ^ block.language[first])
 
 
+def _counted(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different values of all parts and how often each occurs; empties ``parts`` to save memory."""
+    values = np.concatenate([np.empty(0, np.uint64), *parts])
+    parts.clear()
+    values.sort()
+    first = np.flatnonzero(np.concatenate([values[:1] == values[:1], values[1:] != values[:-1]]))
+    return values[first], np.diff(first, append=len(values))
+
+
 def _candidates(block: _Block, size: int, words: _Polynomial, table: np.ndarray) -> np.ndarray:
     """Fingerprints of the runs of ``size`` words whose first and last ``size - 1`` words are frequent."""
     first, fingerprints = _runs(block, size, words)
@@ -140,7 +159,7 @@ def _frequent_table(texts: DataFrame, least: int) -> np.ndarray:
             bytes_, words = _Polynomial(_BYTE_BASE), _Polynomial(_WORD_BASE)
             for batch in batches:
                 found = [_candidates(block, size, words, shared.value) for block in _blocks(batch, bytes_)]
-                runs, n = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
+                runs, n = _counted(found)
                 yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n.astype(np.int64))], ["run", "n"])
 
         frequent = texts.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
@@ -165,6 +184,7 @@ def _word_numbers(block: _Block) -> np.ndarray:
 def _spelled(block: _Block, words: _Polynomial, table: np.ndarray) -> Iterator[tuple[int, int, bytes, int]]:
     """Language, size, text and count of the block's frequent phrases."""
     numbers, text = _word_numbers(block), block.data.tobytes()
+    starts, stops, language = block.starts.tolist(), block.stops.tolist(), block.language.tolist()
     for size in range(1, LONGEST + 1):
         first, fingerprints = _runs(block, size, words)
         known = listed(table, fingerprints)
@@ -177,8 +197,8 @@ def _spelled(block: _Block, words: _Polynomial, table: np.ndarray) -> Iterator[t
         counts = np.bincount(group[same], minlength=len(pointer))
         # An occurrence that differs from the one pointed at is spelled by itself.
         for word, n in zip([*first[pointer].tolist(), *first[~same].tolist()], [*counts.tolist(), *[1] * int((~same).sum())]):
-            parts = [text[block.starts[i]:block.stops[i]] for i in range(word, word + size)]
-            yield int(block.language[word]), size, b" ".join(parts), n
+            parts = [text[starts[i]:stops[i]] for i in range(word, word + size)]
+            yield language[word], size, b" ".join(parts), n
 
 
 def count_phrases(docs: DataFrame, lang: str = "lang", text: str = "text", least: int = LEAST_COUNT) -> DataFrame:

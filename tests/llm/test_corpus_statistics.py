@@ -165,6 +165,21 @@ def test_block_size_changes_no_fingerprint(rows, block, monkeypatch):
     assert np.array_equal(runs(), whole)
 
 
+def test_memory_does_not_grow_with_the_batch():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    texts = [(talk(3, 2000) + "\n").encode() * 100] * 40
+    batch = pa.RecordBatch.from_pydict({"text": texts, "language": pa.array([1] * len(texts), pa.int64())})
+    tracemalloc.start()
+    words = sum(len(block.starts) for block in phrases._blocks(batch, phrases._Polynomial(phrases._BYTE_BASE)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert words == 40 * 100 * 2000
+    assert peak < 2 * batch.nbytes
+
+
 def test_equal_fingerprints_of_different_phrases_are_told_apart(rows, monkeypatch):
     import pyarrow as pa
 
