@@ -9,19 +9,27 @@ from pyspark.sql import functions as F
 
 from scrubjay.functions.expressions import is_number, is_padded
 from scrubjay.operators.quantiles import approx_quantiles
-from scrubjay.plans.profile import TableProfile
+from scrubjay.plans.profile import JointProfile, TableProfile
 from scrubjay.plans.recommend import recommend_steps
-from scrubjay.sources.tables import CUSTOMER, STAFF, TableSpec, lines, read_table, with_nan_as_null
+from scrubjay.sources.tables import CUSTOMER, STAFF, TableSpec, lines, lines_by_size, read_table, with_nan_as_null
 
 ISSUE_COLUMNS = ["dataset_id", "seq", "column_name", "issue", "affected", "lower", "upper"]
 
 
-def dataset_profile(spark: SparkSession, folder: str, spec: TableSpec, columns: Sequence[str] | None = None) -> TableProfile:
-    """The shared profile of every dataset of one kind (NaN counts as null), of all or some columns."""
+def dataset_profile(spark: SparkSession, folder: str, spec: TableSpec, columns: Sequence[str] | None = None) -> JointProfile:
+    """The shared profile of every dataset of one kind (NaN counts as null), of all or some columns.
+
+    The lines of a dataset move to one partition and are profiled there. Only
+    datasets too large for that are spread, value by value.
+    """
     columns = list(columns or spec.columns)
-    df = with_nan_as_null(lines(spark, folder, spec, columns), spec)
     kinds = {c: ("numeric" if c in spec.numeric else "text") for c in columns}
-    return TableProfile(df, columns, by=["dataset_id"], order="line_id", kinds=kinds)
+
+    def profile(df: DataFrame, whole: bool) -> TableProfile:
+        return TableProfile(with_nan_as_null(df, spec), columns, by=["dataset_id"], order="line_id", kinds=kinds, whole_groups=whole)
+
+    small, large = lines_by_size(spark, folder, spec, columns)
+    return JointProfile([profile(small, True), *([profile(large, False)] if large is not None else [])])
 
 
 def cell_counts(spark: SparkSession, folder: str, spec: TableSpec, columns: Sequence[str],

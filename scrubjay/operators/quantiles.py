@@ -53,32 +53,17 @@ def quantiles_from_counts(
     by: Sequence[str] = (),
     value: str = "__v",
     weight: str = "__c",
+    sliced: bool = True,
 ) -> DataFrame:
     """Exact interpolated quantiles from (group..., value, weight) rows.
 
     Returns one row per group: the group keys, ``n`` (total weight) and one
-    double column per name.  Groups without values are absent.
+    double column per name.  Groups without values are absent.  Groups that
+    each fit one task need no slices (``sliced=False``).
     """
     keys = _keys(by)
-    ranged = counts.select(*keys, F.col(value).alias("__v"), F.col(weight).alias("__c"))
-    ranged = in_slices(ranged, [*keys, "__v"])
-
-    # Weight of each (group, slice) and the weight of the group's earlier slices.
-    slices = ranged.groupBy(*keys, "__p").agg(F.sum("__c").alias("__pc"))
-    by_slice = Window.partitionBy(*keys).orderBy("__p")
-    slices = slices.select(
-        *keys, "__p",
-        F.coalesce(
-            F.sum("__pc").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("__off"),
-        F.sum("__pc").over(Window.partitionBy(*keys)).alias("n"),
-    )
-
-    inside = Window.partitionBy(*keys, "__p").orderBy("__v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cum = ranged.withColumn("__run", F.sum("__c").over(inside)).join(slices, [*keys, "__p"])
-    cum = cum.withColumn("__hi", F.col("__off") + F.col("__run"))  # values <= v
+    counted = counts.select(*keys, F.col(value).alias("__v"), F.col(weight).alias("__c"))
+    cum = _running_by_slice(counted, keys) if sliced else _running(counted, keys)
     cum = cum.withColumn("__lo", F.col("__hi") - F.col("__c"))  # values < v
 
     aggs = [F.first("n").alias("n")]
@@ -98,6 +83,35 @@ def quantiles_from_counts(
     return res if by else res.drop(_KEY)
 
 
+def _running(counted: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``__hi`` (weight of values <= v) and ``n`` (total weight), one group after another."""
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counted.withColumn("__hi", F.sum("__c").over(upto)).withColumn("n", F.sum("__c").over(group))
+
+
+def _running_by_slice(counted: DataFrame, keys: list[str]) -> DataFrame:
+    """``_running`` for groups of any size: slice by slice, offset by the weight of earlier slices."""
+    ranged = in_slices(counted, [*keys, "__v"])
+
+    # Weight of each (group, slice) and the weight of the group's earlier slices.
+    slices = ranged.groupBy(*keys, "__p").agg(F.sum("__c").alias("__pc"))
+    by_slice = Window.partitionBy(*keys).orderBy("__p")
+    slices = slices.select(
+        *keys, "__p",
+        F.coalesce(
+            F.sum("__pc").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__off"),
+        F.sum("__pc").over(Window.partitionBy(*keys)).alias("n"),
+    )
+
+    inside = Window.partitionBy(*keys, "__p").orderBy("__v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    cum = ranged.withColumn("__run", F.sum("__c").over(inside)).join(slices, [*keys, "__p"])
+    return cum.withColumn("__hi", F.col("__off") + F.col("__run"))
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str | Column,

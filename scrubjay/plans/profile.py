@@ -13,6 +13,10 @@ columns or groups:
    (``quantiles_from_counts``), followed by one outlier count;
 4. one aggregate over all record columns counts duplicate rows.
 
+Where each group lies in one partition (``whole_groups``), all of this happens
+there and only figures per column are shuffled. ``JointProfile`` puts profiles
+of different groups together.
+
 Issue rules (thresholds are keyword arguments):
 
 * ``duplicate_rows``: rows minus distinct rows, nulls equal, if above 0;
@@ -28,8 +32,8 @@ Issue rules (thresholds are keyword arguments):
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cached_property, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -75,15 +79,17 @@ class TableProfile:
         iqr_k: float = 1.5,
         date_sample: int = 10,
         date_share: float = 0.8,
+        whole_groups: bool = False,
     ):
         self.by = list(by)
         self.order = order
         skip = set(self.by) | ({order} if order else set())
         self.columns = [c for c in (columns or df.columns) if c not in skip]
+        self._kept = []
         # Every statistic below reads these rows; keep them once (memory, then
         # disk) instead of re-reading and re-shuffling the input per branch.
         self.df = df.select(*[ref(c) for c in dict.fromkeys([*self.by, *([order] if order else []), *self.columns])])
-        self.df = self.df.persist(StorageLevel.MEMORY_AND_DISK)
+        self.df = self._keep(self.df)
         self.kinds = {c: (kinds or {}).get(c) or _kind(df, c) for c in self.columns}
         self.nearly_empty_pct = nearly_empty_pct
         self.numeric_share = numeric_share
@@ -91,12 +97,17 @@ class TableProfile:
         self.iqr_k = iqr_k
         self.date_sample = date_sample
         self.date_share = date_share
+        self.whole_groups = whole_groups
 
     def unpersist(self) -> None:
-        """Release the cached rows and value counts once the results are written."""
-        self.df.unpersist()
-        if "value_counts" in self.__dict__:
-            self.value_counts.unpersist()
+        """Release the cached rows, value counts and figures once the results are written."""
+        for df in self._kept:
+            df.unpersist()
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """``df`` cached, as several results read it."""
+        self._kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
 
     def _described(self, stats: DataFrame) -> DataFrame:
         """``stats`` with the name and kind of the column at ``pos``, as literal lookups."""
@@ -125,7 +136,7 @@ class TableProfile:
     def value_counts(self) -> DataFrame:
         """(group, pos, txt, num, whole, cnt): every distinct cell value and its count."""
         counts = self._cells().groupBy(*self.by, "pos", "txt", "num", "whole").agg(F.count(F.lit(1)).alias("cnt"))
-        return counts.persist(StorageLevel.MEMORY_AND_DISK)
+        return self._keep(counts)
 
     @cached_property
     def column_stats(self) -> DataFrame:
@@ -142,21 +153,21 @@ class TableProfile:
             F.bool_or(F.col("num").isNotNull() | F.coalesce(has_digit(F.col("txt")), F.lit(False))).alias("has_digit"),
             F.count_distinct(F.lower(F.col("txt"))).alias("distinct_lower"),
         )
-        return self._described(agg).select(
+        return self._keep(self._described(agg).select(
             *self.by, "pos", "column_name", "kind",
             "row_count", "nulls", "distinct_values",
             F.when(kind == "text", F.col("numeric")).when(kind == "numeric", F.col("row_count") - F.col("nulls")).otherwise(0).alias("numeric"),
             F.when(kind == "text", F.col("padded")).otherwise(0).cast("long").alias("padded"),
             F.coalesce(F.col("has_digit"), F.lit(False)).alias("has_digit"),
             F.when(kind == "text", F.col("distinct_lower")).alias("distinct_lower"),
-        )
+        ))
 
     @cached_property
     def duplicates(self) -> DataFrame:
         """(group, duplicate_rows, total_rows): surplus copies per group."""
         counts = self.df.groupBy(*self.by, *[ref(c) for c in self.columns]).agg(F.count(F.lit(1)).alias("__n"))
         aggs = [F.sum(F.col("__n") - 1).alias("duplicate_rows"), F.sum("__n").alias("total_rows")]
-        return counts.groupBy(*self.by).agg(*aggs) if self.by else counts.agg(*aggs)
+        return self._keep(counts.groupBy(*self.by).agg(*aggs) if self.by else counts.agg(*aggs))
 
     @cached_property
     def id_like(self) -> DataFrame:
@@ -170,7 +181,8 @@ class TableProfile:
     def fences(self) -> DataFrame:
         """(group, pos, n, q1, q3, lower, upper) for numeric columns, exact quartiles."""
         vc = self.value_counts.where(F.col("num").isNotNull())
-        q = quantiles_from_counts(vc, [0.25, 0.75], ["q1", "q3"], by=[*self.by, "pos"], value="num", weight="cnt")
+        q = quantiles_from_counts(vc, [0.25, 0.75], ["q1", "q3"], by=[*self.by, "pos"], value="num", weight="cnt",
+                                  sliced=not self.whole_groups)
         iqr = F.col("q3") - F.col("q1")
         return q.select(*self.by, "pos", "n", "q1", "q3",
                         (F.col("q1") - self.iqr_k * iqr).alias("lower"),
@@ -184,7 +196,7 @@ class TableProfile:
         vc = self.value_counts.where(F.col("num").isNotNull()).join(f.select(*self.by, "pos", "lower", "upper"), [*self.by, "pos"])
         out = vc.groupBy(*self.by, "pos").agg(
             F.sum(F.when((F.col("num") < F.col("lower")) | (F.col("num") > F.col("upper")), F.col("cnt")).otherwise(0)).alias("affected"))
-        return out.join(f.select(*self.by, "pos", "column_name", "lower", "upper"), [*self.by, "pos"])
+        return self._keep(out.join(f.select(*self.by, "pos", "column_name", "lower", "upper"), [*self.by, "pos"]))
 
     def date_like(self) -> DataFrame:
         """(group, pos, column_name, date_like) for text columns.
@@ -247,6 +259,39 @@ class TableProfile:
                            "lower", "upper", F.when(F.col("pos") >= 0, F.col("pos")).alias("pos"), "kind")
 
 
+class JointProfile:
+    """The results of several profiles that each cover other groups, as one."""
+
+    def __init__(self, parts: Sequence[TableProfile]):
+        self.parts = list(parts)
+
+    def _joint(self, result: Callable[[TableProfile], DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, map(result, self.parts))
+
+    @cached_property
+    def column_stats(self) -> DataFrame:
+        return self._joint(lambda p: p.column_stats)
+
+    @cached_property
+    def duplicates(self) -> DataFrame:
+        return self._joint(lambda p: p.duplicates)
+
+    @cached_property
+    def id_like(self) -> DataFrame:
+        return self._joint(lambda p: p.id_like)
+
+    @cached_property
+    def outliers(self) -> DataFrame:
+        return self._joint(lambda p: p.outliers)
+
+    def date_like(self) -> DataFrame:
+        return self._joint(lambda p: p.date_like())
+
+    @cached_property
+    def issues(self) -> DataFrame:
+        return self._joint(lambda p: p.issues)
+
+
 class CellProfile(TableProfile):
     """The profile of tables that each have columns of their own.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubjay.functions.expressions import nan_to_null, null_tokens
+from scrubjay.session import materialize
 
 
 @dataclass(frozen=True)
@@ -69,11 +70,28 @@ def lines(spark: SparkSession, folder: str, spec: TableSpec, columns: Sequence[s
     partition, so that counts per dataset are nearly complete before a shuffle.
     """
     df = read_table(spark, folder, spec.table)
-    df = df if columns is None else df.select(spec.group, spec.key, *columns)
+    return _spread_lines(df if columns is None else df.select(spec.group, spec.key, *columns), spec)
+
+
+def _spread_lines(df: DataFrame, spec: TableSpec) -> DataFrame:
     near = df.withColumn("__near", F.floor(F.col(spec.key) / NEIGHBOURS)).repartition(spec.group, "__near")
     return near.distinct().drop("__near")
 
 
+def lines_by_size(spark: SparkSession, folder: str, spec: TableSpec, columns: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """``lines`` in two parts: of small datasets, each whole in one partition, and of large ones.
+
+    A dataset is large with more than ``NEIGHBOURS`` lines, so the stored list of
+    large ones is short. Without any, the second part is None.
+    """
+    df = read_table(spark, folder, spec.table).select(spec.group, spec.key, *columns)
+    large = materialize(df.groupBy(spec.group).count().where(F.col("count") > NEIGHBOURS).select(spec.group), "large-datasets")
+    if large.isEmpty():
+        return df.repartition(spec.group).distinct(), None
+    small = df.join(large, spec.group, "left_anti").repartition(spec.group).distinct()
+    return small, _spread_lines(df.join(large, spec.group, "left_semi"), spec)
+
+
 def with_missing_as_null(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Missing-value tokens in text columns and NaN in floating columns -> null."""
     out = []

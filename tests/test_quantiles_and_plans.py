@@ -13,6 +13,7 @@ from scrubjay.jobs import profiling
 from scrubjay.operators.ordered import in_slices
 from scrubjay.operators.quantiles import approx_quantiles, exact_quantiles
 from scrubjay.plans.apply import _named
+from scrubjay.sources import tables
 from scrubjay.sources.tables import STAFF, lines
 
 
@@ -86,6 +87,30 @@ def test_lines_of_a_dataset_stay_together(spark, tmp_path):
     assert len(places) == 5 * 40 and len({(r.dataset_id, r.place) for r in places}) == 5
 
 
+def test_small_datasets_are_profiled_where_their_lines_lie(spark, tmp_path):
+    folder = _staff(spark, tmp_path, [(d, 1000 * d + i // 2, f"name {i % 7}") for d in range(5) for i in range(80)])
+    counts = profiling.dataset_profile(spark, folder, STAFF).parts[0].value_counts
+    assert counts.count() == 5 * (40 + 7 + 1 + 1 + 7)
+    # The text names the cached counts, how they are made, then the cached lines.
+    made = counts._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[1]
+    assert "HashAggregate" in made and "Exchange" not in made
+
+
+def test_large_datasets_are_profiled_like_small_ones(spark, tmp_path, monkeypatch):
+    rows = [(d, 1000 * d + i, "Ann" if i % 3 else " ann") for d, n in enumerate([150, 20, 90, 5]) for i in [*range(n), n - 1]]
+    folder = _staff(spark, tmp_path, rows)
+
+    def found():
+        profile = profiling.dataset_profile(spark, folder, STAFF)
+        figures = [profile.issues, profile.column_stats, profile.duplicates, profile.id_like, profile.outliers, profile.date_like()]
+        return len(profile.parts), [sorted(map(repr, df.collect())) for df in figures]
+
+    parts, small = found()
+    assert parts == 1 and len(small[2]) == 4
+    monkeypatch.setattr(tables, "NEIGHBOURS", 50)
+    assert found() == (2, small)
+
+
 def test_distinct_counts_use_sketches_that_grow_with_their_values(spark, tmp_path):
     folder = _staff(spark, tmp_path, [(1, i, str(i % 3000)) for i in range(9000)] + [(2, 10_000 + i, "") for i in range(3)])
     counts = profiling.approx_distinct_counts(spark, folder)
