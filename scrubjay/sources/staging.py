@@ -16,6 +16,9 @@ from scrubjay.sources.tables import TableSpec, with_missing_as_null
 #: Groups that a batch names one by one to look up what is stored of them.
 LISTED_GROUPS = 1000
 
+#: The setting for the most tasks that list the folders of a table.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def staged_columns(spec: TableSpec) -> list[str]:
     return ["dataset_id", "line_id", "loaded_at", *spec.columns]
@@ -27,11 +30,19 @@ def stage_lines(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def read_staged(spark: SparkSession, path: str, spec: TableSpec, schema: str) -> DataFrame | None:
-    """The staging table at ``path`` in staging column order, or None if absent."""
+    """The staging table at ``path`` in staging column order, or None if absent.
+
+    Spark would list every dataset's folder in a task of its own; a few tasks
+    per core list many folders each.
+    """
+    tasks = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, str(4 * spark.sparkContext.defaultParallelism))
     try:
         df = spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return None
+    finally:
+        spark.conf.set(LISTING_TASKS, tasks)
     return df.select(*staged_columns(spec))
 
 
